@@ -49,7 +49,8 @@ def export_report_csv(df: DataFrame, path: str, encoding: str = "windows-1251")
     cleaned = cleaned.withColumn("", F.lit(None).cast("string"))
     (cleaned.coalesce(1).write.mode("errorifexists")
      .option("sep", ";").option("header", "true").option("encoding", encoding)
-     .option("quote", '"').option("escape", '"').option("emptyValue", "")
+     .option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("emptyValue", "")
      .option("lineSep", "\n")
      .csv(path))
     return path
