@@ -27,6 +27,41 @@ def _all(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+NULL_KEY_SPREAD = 1024
+
+
+def spread_null_keys(df: DataFrame, keys: list[Column]) -> tuple[list[Column], Column]:
+    """Join keys that scatter rows whose key has a null part.
+
+    Rows with a null key part can never match, yet in a shuffled join they all
+    hash to the same partition.  They get a deterministic stand-in key (a hash
+    of the row modulo ``NULL_KEY_SPREAD``) and a flag that the other side never
+    carries, so they spread over partitions and still match nothing.  Returns
+    (keys, flag); join on both with the other side's flag ``False``.
+    """
+    has_null = reduce(lambda a, b: a | b, [k.isNull() for k in keys])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
+    spread = [F.when(has_null, salt.cast(df.select(k).schema[0].dataType)).otherwise(k) for k in keys]
+    return spread, has_null
+
+
+def left_join_spreading_nulls(left: DataFrame, left_keys: list[Column], right: DataFrame,
+                              right_keys: list[str]) -> DataFrame:
+    """``left LEFT JOIN right ON left_keys = right_keys`` with null left keys spread out.
+
+    The result keeps every column of both sides (right columns should carry
+    names of their own); see :func:`spread_null_keys`.
+    """
+    spread, has_null = spread_null_keys(left, left_keys)
+    keyed = left.select("*", *[k.alias(f"_lk{i}") for i, k in enumerate(spread)],
+                        has_null.alias("_lk_null"))
+    flagged = right.withColumn("_rk_null", F.lit(False))
+    cond = _all([keyed[f"_lk{i}"] == flagged[k] for i, k in enumerate(right_keys)]
+                + [keyed["_lk_null"] == flagged["_rk_null"]])
+    helpers = [f"_lk{i}" for i in range(len(left_keys))] + ["_lk_null", "_rk_null"]
+    return keyed.join(flagged, cond, "left").drop(*helpers)
+
+
 def holds_non_null(df: DataFrame, column: str) -> Column:
     """Boolean column: ``df`` has at least one non-null value in ``column``."""
     return df.where(F.col(column).isNotNull()).select(F.col(column)).exists()
@@ -94,7 +129,7 @@ def delete_absent(target: DataFrame, source: DataFrame, target_key: str,
     otherwise, so an empty snapshot empties the table.
     """
     present = non_null_keys(source, source_key).withColumn("_present", F.lit(True))
-    joined = target.join(present, target[target_key] == present["_key"], "left")
+    joined = left_join_spreading_nulls(target, [target[target_key]], present, ["_key"])
     keep = F.col("_present").isNotNull() | (
         F.col(target_key).isNull() & holds_non_null(source, source_key))
     return joined.where(keep).select(*[target[c] for c in target.columns])
@@ -124,18 +159,22 @@ def update_from(target: DataFrame, source: DataFrame, target_keys: list[str],
     of ``target``.  ``mapping`` maps target column -> source column or
     expression over the source.
     """
-    lookup = one_row_per_key(source, source_keys, mapping)
-    cond = _all([target[t] == lookup[f"_k{i}"] for i, t in enumerate(target_keys)])
-    joined = target.join(lookup, cond, "left")
+    lookup = one_row_per_key(source, source_keys, mapping).withColumn("_null_key", F.lit(False))
+    spread, has_null = spread_null_keys(target, [target[t] for t in target_keys])
+    keyed = target.select("*", *[k.alias(f"_t{i}") for i, k in enumerate(spread)],
+                          has_null.alias("_t_null"))
+    cond = _all([keyed[f"_t{i}"] == lookup[f"_k{i}"] for i in range(len(target_keys))]
+                + [keyed["_t_null"] == lookup["_null_key"]])
+    joined = keyed.join(lookup, cond, "left")
     hit = F.col("_pick").isNotNull()
     if where is not None:
         hit = hit & F.coalesce(where, F.lit(False))
     out = []
     for c in target.columns:
         if c in mapping:
-            out.append(F.when(hit, F.col("_pick")[c]).otherwise(target[c]).alias(c))
+            out.append(F.when(hit, F.col("_pick")[c]).otherwise(keyed[c]).alias(c))
         else:
-            out.append(target[c])
+            out.append(keyed[c])
     return joined.select(*out)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from netcadastre.functions.geometry import make_line, same_point, within_buffer
 from netcadastre.operators.graph import assign_roots
 from netcadastre.operators.sync import (
-    delete_absent, insert_missing, rows_with_new_key, update_from,
+    delete_absent, insert_missing, left_join_spreading_nulls, rows_with_new_key, update_from,
 )
 from netcadastre.schemas import SWITCH_INSERT_MAPPING, SWITCH_UPDATE_MAPPING
 from netcadastre.sources.tables import read_table
@@ -65,7 +65,7 @@ def missing_switch_report(snapshot: DataFrame, register: DataFrame,
     missing = rows_with_new_key(snapshot, register, "id", SWITCH_ID)
     houses = buildings.select(F.col(HOUSE).alias("_h"), "cubic_street", "cubic_house") \
         .where(F.col("_h").isNotNull())
-    joined = missing.join(houses, missing["house_id"] == houses["_h"], "left")
+    joined = left_join_spreading_nulls(missing, [missing["house_id"]], houses, ["_h"])
     return joined.select("cubic_street", "cubic_house", *[missing[c] for c in MISSING_REPORT_COLUMNS])
 
 
@@ -94,7 +94,7 @@ def misplaced_switch_flags(register: DataFrame, buildings: DataFrame,
     doors = entrances.where(F.col("geom").isNotNull()) \
         .select(F.col("cubic_entrance_id").alias("_e"), F.col("geom").alias("_door"))
     key = entrance_key(per_point[HOUSE], per_point["cubic_house_entrance_num"])
-    with_door = per_point.join(doors, key == doors["_e"], "left")
+    with_door = left_join_spreading_nulls(per_point, [key], doors, ["_e"])
     off = F.coalesce(~same_point(F.col("_door"), F.col("switches_geom")), F.lit(False))
     flags = with_door.groupBy(SWITCH_ID).agg(
         F.max("outside_building").alias("outside_building"), F.max(off).alias("off_entrance"))
@@ -105,7 +105,7 @@ def unplace_misplaced(register: DataFrame, buildings: DataFrame, entrances: Data
     """Clear the point of every row whose switch id is flagged as misplaced."""
     flagged = misplaced_switch_flags(register, buildings, entrances) \
         .select(F.col(SWITCH_ID).alias("_flagged"))
-    joined = register.join(flagged, register[SWITCH_ID] == flagged["_flagged"], "left")
+    joined = left_join_spreading_nulls(register, [register[SWITCH_ID]], flagged, ["_flagged"])
     cleared = F.when(F.col("_flagged").isNotNull(), F.lit(None)).otherwise(register["switches_geom"])
     return joined.select(*[cleared.alias(c) if c == "switches_geom" else register[c]
                            for c in register.columns])
@@ -127,9 +127,9 @@ def place_switches(register: DataFrame, buildings: DataFrame, entrances: DataFra
               .agg(F.min(F.struct(F.col("building_geom_thirdpoint").alias("p"))).alias("_b")))
     doors = (entrances.groupBy(F.col("cubic_entrance_id").alias("_e"))
              .agg(F.min("geom").alias("_door")))
-    with_house = register.join(houses, register[HOUSE] == houses["_h"], "left")
+    with_house = left_join_spreading_nulls(register, [register[HOUSE]], houses, ["_h"])
     key = entrance_key(register[HOUSE], register["cubic_house_entrance_num"])
-    joined = with_house.join(doors, key == doors["_e"], "left")
+    joined = left_join_spreading_nulls(with_house, [key], doors, ["_e"])
     movable = register[SWITCH_ID].isNotNull() & F.col("_b").isNotNull()
     if strict:
         movable = movable & F.col("_e").isNotNull()
