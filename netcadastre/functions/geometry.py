@@ -53,13 +53,22 @@ def same_point(p: Column, q: Column) -> Column:
     return (p["x"] == q["x"]) & (p["y"] == q["y"])
 
 
+def ring_edges(ring: Column, fn) -> Column:
+    """Array of ``fn(a, b)`` over the edges a->b (consecutive vertices) of ``ring``.
+
+    The two vertices are bound as lambda variables of one ``zip_with`` over the
+    ring and its copy shifted by one, so each edge reads its end points once
+    instead of indexing the ring again in every sub-expression.  Higher-order
+    functions are interpreted rather than compiled, so this keeps the per-edge
+    work to the arithmetic itself.
+    """
+    edges = F.greatest(F.size(ring) - 1, F.lit(0))
+    return F.zip_with(F.slice(ring, 1, edges), F.slice(ring, 2, edges), fn)
+
+
 def _edge_exists(ring: Column, predicate) -> Column:
     """True when ``predicate(a, b)`` holds for some edge a->b of ``ring``."""
-    idx = F.sequence(F.lit(0), F.size(ring) - 2)
-    return F.when(
-        F.size(ring) >= 2,
-        F.exists(idx, lambda i: predicate(F.get(ring, i), F.get(ring, i + 1))),
-    ).otherwise(F.lit(False))
+    return F.coalesce(F.exists(ring_edges(ring, predicate), lambda hit: hit), F.lit(False))
 
 
 def _cross(a: Column, b: Column, p: Column) -> Column:
@@ -83,18 +92,13 @@ def odd_crossings(ring: Column, p: Column) -> Column:
 
     Decides inside/outside for points not on the ring itself.
     """
-    idx = F.sequence(F.lit(0), F.size(ring) - 2)
-
-    def crosses(i):
-        a = F.get(ring, i)
-        b = F.get(ring, i + 1)
+    def crosses(a, b):
         straddles = (a["y"] > p["y"]) != (b["y"] > p["y"])
         right_of_p = (_cross(a, b, p) > 0) == (b["y"] > a["y"])
         return straddles & right_of_p
 
-    return F.when(
-        F.size(ring) >= 2, (F.size(F.filter(idx, crosses)) % 2) == 1
-    ).otherwise(F.lit(False))
+    hits = F.filter(ring_edges(ring, crosses), lambda hit: hit)
+    return F.coalesce((F.size(hits) % 2) == 1, F.lit(False))
 
 
 def contains(polygon: Column, p: Column) -> Column:
@@ -113,19 +117,28 @@ def contains(polygon: Column, p: Column) -> Column:
 
 
 def near_any_edge(polygon: Column, p: Column, radius: float) -> Column:
-    """True when ``p`` is nearer than ``radius`` to an edge of any ring."""
-    r2 = float(radius) * float(radius)
+    """True when ``p`` is nearer than ``radius`` to an edge of any ring.
+
+    The squared distance to segment a->b is |p-a|^2 before a, |p-b|^2 beyond b
+    and cross^2 / |b-a|^2 in between; the last case is compared as
+    cross^2 < r^2 |b-a|^2, so the test needs no division and is exact on
+    integer coordinates.
+    """
+    r2 = F.lit(float(radius) * float(radius))
 
     def near(a, b):
         dx = b["x"] - a["x"]
         dy = b["y"] - a["y"]
+        ax = p["x"] - a["x"]
+        ay = p["y"] - a["y"]
+        bx = p["x"] - b["x"]
+        by = p["y"] - b["y"]
+        along = ax * dx + ay * dy
         length2 = dx * dx + dy * dy
-        t = F.when(length2 == 0, F.lit(0.0)).otherwise(
-            F.least(F.lit(1.0), F.greatest(F.lit(0.0),
-                    ((p["x"] - a["x"]) * dx + (p["y"] - a["y"]) * dy) / length2)))
-        ex = p["x"] - (a["x"] + t * dx)
-        ey = p["y"] - (a["y"] + t * dy)
-        return (ex * ex + ey * ey) < r2
+        cross = dx * ay - dy * ax
+        return (F.when(along <= 0, ax * ax + ay * ay < r2)
+                .when(along >= length2, bx * bx + by * by < r2)
+                .otherwise(cross * cross < r2 * length2))
 
     return F.coalesce(F.exists(polygon, lambda ring: _edge_exists(ring, near)), F.lit(False))
 

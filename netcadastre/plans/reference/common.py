@@ -92,14 +92,21 @@ def contains(poly: str, p: str) -> str:
 
 
 def near_any_edge(poly: str, p: str, radius: float) -> str:
+    """Some ring edge lies nearer than ``radius``: squared segment distance by
+    cases (before a, beyond b, in between as cross^2 < r^2 * |b-a|^2)."""
     a, b = "rr[i]", "rr[i + 1]"
     dx, dy = f"({b}.x - {a}.x)", f"({b}.y - {a}.y)"
+    ax, ay = f"({p}.x - {a}.x)", f"({p}.y - {a}.y)"
+    bx, by = f"({p}.x - {b}.x)", f"({p}.y - {b}.y)"
+    along = f"({ax} * {dx} + {ay} * {dy})"
     l2 = f"({dx} * {dx} + {dy} * {dy})"
-    t = (f"(CASE WHEN {l2} = 0 THEN 0.0 ELSE least(1.0, greatest(0.0, (({p}.x - {a}.x) * {dx} + "
-         f"({p}.y - {a}.y) * {dy}) / {l2})) END)")
-    ex, ey = f"({p}.x - ({a}.x + {t} * {dx}))", f"({p}.y - ({a}.y + {t} * {dy}))"
+    cross = f"({dx} * {ay} - {dy} * {ax})"
+    r2 = radius * radius
+    near = (f"(CASE WHEN {along} <= 0 THEN {ax} * {ax} + {ay} * {ay} < {r2} "
+            f"WHEN {along} >= {l2} THEN {bx} * {bx} + {by} * {by} < {r2} "
+            f"ELSE {cross} * {cross} < {r2} * {l2} END)")
     return (f"coalesce(list_bool_or(list_transform({poly}, lambda rr: coalesce(list_bool_or("
-            f"list_transform(range(1, len(rr)), lambda i: {ex} * {ex} + {ey} * {ey} < {radius * radius})), FALSE))), FALSE)")
+            f"list_transform(range(1, len(rr)), lambda i: {near})), FALSE))), FALSE)")
 
 
 def distance(p: str, q: str) -> str:

@@ -80,3 +80,36 @@ def test_buffer_distance_and_vertices(spark):
     r = df.select(distance(F.col("p"), nth_vertex(F.col("poly"), 2)).alias("d"),
                   nth_vertex(F.col("poly"), 6).alias("v6")).first()
     assert abs(r["d"] - 26 ** 0.5) < 1e-12 and r["v6"] is None
+
+
+def _segment_distance2(a, b, p):
+    """Squared distance from p to segment a-b in exact fractions."""
+    ax, ay, bx, by, px, py = (Fraction(v) for v in (*a, *b, *p))
+    dx, dy = bx - ax, by - ay
+    length2 = dx * dx + dy * dy
+    t = Fraction(0) if length2 == 0 else min(Fraction(1), max(Fraction(0), ((px - ax) * dx + (py - ay) * dy) / length2))
+    ex, ey = px - (ax + t * dx), py - (ay + t * dy)
+    return ex * ex + ey * ey
+
+
+def brute_near(poly, p, radius):
+    if poly is None or p is None:
+        return False
+    return any(_segment_distance2(a, b, p) < Fraction(radius) ** 2
+               for ring in poly for a, b in zip(ring, ring[1:]))
+
+
+def test_near_matches_exact_distance_on_random_points(spark):
+    rng = random.Random(11)
+    polys = [SQUARE_WITH_HOLE, L_SHAPE_CW,
+             [[(0, 0), (6, 2), (3, 9), (0, 0)]],
+             # repeated vertices make zero-length edges
+             [[(2, 0), (2, 0), (9, 3), (5, 5), (5, 5), (2, 0)]],
+             # a ring of one vertex and a ring of two
+             [[(3, 3)]], [[(1, 1), (7, 4)]]]
+    cases = [(rng.choice(polys), (rng.randint(-2, 12) / 2, rng.randint(-2, 12) / 2)) for _ in range(800)]
+    df = _frame(spark, cases)
+    for radius in (1.0, 1.5):
+        got = [r[0] for r in df.select(near_any_edge(F.col("poly"), F.col("p"), radius)).collect()]
+        want = [brute_near(poly, p, radius) for poly, p in cases]
+        assert got == want
