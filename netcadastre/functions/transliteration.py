@@ -23,11 +23,11 @@ LETTERS = {
 
 
 def romanize(name: Column) -> Column:
-    """Latin spelling of ``name``, each word capitalised."""
+    """Latin spelling of ``name``, each word and each hyphen-joined part capitalised."""
     text = F.lower(F.trim(name))
     text = F.regexp_replace(text, "зг", "zgh")
     for letter, latin in WORD_START.items():
         text = F.regexp_replace(text, f"(^|[\\s-]){letter}", f"$1{latin}")
     for letter, latin in LETTERS.items():
         text = F.regexp_replace(text, letter, latin)
-    return F.initcap(text)
+    return F.array_join(F.transform(F.split(text, "-"), lambda part: F.initcap(part)), "-")

@@ -24,7 +24,7 @@ def served_cities(buildings: DataFrame) -> DataFrame:
         .where(F.col("spelling").isNotNull() & (F.col("spelling") != ""))
     per_spelling = named.groupBy(F.lower("spelling").alias("_key"), "spelling").count()
     per_city = per_spelling.groupBy("_key").agg(
-        F.max(F.struct(F.col("count"), F.col("spelling"))).alias("_top"),
+        F.min(F.struct((-F.col("count")).alias("rank"), F.col("spelling"))).alias("_top"),
         F.sum("count").alias("buildings"))
     return per_city.select(F.col("_top")["spelling"].alias("city"),
                            romanize(F.col("_top")["spelling"]).alias("city_eng"),
