@@ -91,3 +91,11 @@ def test_switch_update_matches_reference_steps_in_order(spark, data_dir, folder)
     want = as_multiset(con.execute("SELECT * FROM switch_register").fetchall())
     got = as_multiset(switches.switch_update(spark, base).collect())
     assert got == want, first_difference(got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_unmatched_houses_come_largest_count_first(spark, data_dir, folder):
+    counts = [r["cnt"] for r in buildings.unmatched_houses(spark, f"{data_dir}/{folder}").collect()]
+    # text order, descending, nulls first
+    keys = [(0, "") if c is None else (1, c) for c in counts]
+    assert keys == sorted(keys, key=lambda k: (k[0], [-ord(ch) for ch in k[1]] + [1]))
