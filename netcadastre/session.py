@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # the city run submits independent jobs together; share the executors among them
+    "spark.scheduler.mode": "FAIR",
     # windows-1251 snapshots need the JVM's full charset list
     "spark.sql.legacy.javaCharsets": "true",
 }
