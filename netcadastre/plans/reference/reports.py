@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from netcadastre.plans.reference.buildings import UNMATCHED_HOUSES
 from netcadastre.schemas import (
-    CTV_TEXT_COLUMNS, DUCT_SNAPSHOT_COLUMNS, SWITCH_REGISTER_COLUMNS, SWITCH_SNAPSHOT_COLUMNS,
+    CTV_TEXT_COLUMNS, SWITCH_REGISTER_COLUMNS, SWITCH_SNAPSHOT_COLUMNS,
 )
 
 _REPORT = ["city", "street", "house", "house_id", "cnt"]
