@@ -19,6 +19,7 @@ from netcadastre.operators.sync import (
     delete_absent, insert_missing, left_join_spreading_nulls, rows_with_new_key, update_from,
 )
 from netcadastre.schemas import SWITCH_INSERT_MAPPING, SWITCH_UPDATE_MAPPING
+from netcadastre.sources.publish import publish_table
 from netcadastre.sources.tables import read_table
 
 SWITCH_ID = "cubic_switch_id"
@@ -187,9 +188,10 @@ def _placement_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFr
             read_table(spark, base, "house_entrances"))
 
 
-def switch_load(spark: SparkSession, base: str) -> DataFrame:
+def switch_load(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The switch inventory extended with new snapshot switches, published."""
     snapshot, register = _pair(spark, base)
-    return insert_new_switches(register, snapshot)
+    return publish_table(insert_new_switches(register, snapshot), root, "switch_register")
 
 
 def switch_delete_absent(spark: SparkSession, base: str) -> DataFrame:
@@ -202,9 +204,10 @@ def switch_update_from_snapshot(spark: SparkSession, base: str) -> DataFrame:
     return update_switches(register, snapshot)
 
 
-def switch_sync_snapshot(spark: SparkSession, base: str) -> DataFrame:
+def switch_sync_snapshot(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The switch inventory synchronised with the snapshot, published."""
     snapshot, register = _pair(spark, base)
-    return sync_switches(register, snapshot)
+    return publish_table(sync_switches(register, snapshot), root, "switch_register")
 
 
 def missing_switches(spark: SparkSession, base: str) -> DataFrame:

@@ -20,6 +20,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netcadastre.session import scratch_path
+
 VERSION_PATTERN = re.compile(r"^v(\d{8})$")
 COMMIT_MARKER = "_PUBLISHED"
 
@@ -75,3 +77,14 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no published version of {name} under {root}")
     return spark.read.parquet(path)
+
+
+def publish_table(df: DataFrame, root: str | None, name: str) -> DataFrame:
+    """Publish ``df`` as the next version of ``name`` and return that version.
+
+    ``root`` is the folder of published tables; without one (a stand-alone
+    run) a fresh folder under the session's checkpoint folder is used.
+    """
+    spark = df.sparkSession
+    root = root or scratch_path(spark, "published")
+    return spark.read.parquet(publish(df, root, name))
