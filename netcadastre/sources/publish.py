@@ -17,6 +17,7 @@ works on local disks, HDFS and object stores.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -88,3 +89,15 @@ def publish_table(df: DataFrame, root: str | None, name: str) -> DataFrame:
     spark = df.sparkSession
     root = root or scratch_path(spark, "published")
     return spark.read.parquet(publish(df, root, name))
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str | None) -> dict[str, DataFrame]:
+    """Publish tables that do not read each other; their writes are submitted
+    together from separate threads, so Spark runs the jobs side by side."""
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).sparkSession
+    root = root or scratch_path(spark, "published")
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(publish_table, df, root, name) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
