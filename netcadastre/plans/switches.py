@@ -19,6 +19,7 @@ from netcadastre.operators.sync import (
     delete_absent, insert_missing, left_join_spreading_nulls, rows_with_new_key, update_from,
 )
 from netcadastre.schemas import SWITCH_INSERT_MAPPING, SWITCH_UPDATE_MAPPING
+from netcadastre.session import staged
 from netcadastre.sources.publish import publish_table
 from netcadastre.sources.tables import read_table
 
@@ -172,7 +173,8 @@ def update_switches_full(register: DataFrame, snapshot: DataFrame, buildings: Da
     out = sync_switches(register, snapshot)
     if unplace:
         out = unplace_misplaced(out, buildings, entrances)
-    out = place_switches(out, buildings, entrances, strict)
+    # the parent lookup joins the table with itself: write it once first
+    out = staged(place_switches(out, buildings, entrances, strict), "switches-placed")
     out = attach_parent_switches(out)
     out = attach_addresses(out, buildings)
     return assign_aggregation_roots(out)
