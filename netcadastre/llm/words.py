@@ -23,6 +23,8 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: bytes that end a word when punctuation does not belong to words: all of ASCII but letters and digits
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[65:91] = _BYTE_CODES[97:123]
 
@@ -37,7 +39,7 @@ _UP = _powers(_BASE, SLICE_BYTES)
 _DOWN = _powers(_BASE_INVERSE, SLICE_BYTES)
 
 
-def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
     if count <= SLICE_BYTES:
         return _UP, _DOWN
     return _powers(_BASE, count), _powers(_BASE_INVERSE, count)
@@ -103,41 +105,60 @@ def _slices(data: np.ndarray) -> Iterator[tuple[int, int]]:
         low = high
 
 
-def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, starts: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of every word; a word never runs over the end of its text."""
     if len(data) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = ~_SPACE[data]
+    inside = ~breaks[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     edges = starts[:-1][starts[:-1] < len(data)]
     opens[edges] = inside[edges]
     closes = inside
-    closes[:-1] &= _SPACE[data[1:]]
+    closes[:-1] &= breaks[data[1:]]
     ends = edges[edges > 0] - 1
-    closes[ends] = ~_SPACE[data[ends]]
+    closes[ends] = ~breaks[data[ends]]
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
-def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, lower: bool = False,
+                breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a text column, and where each text's words start.
 
-    ``lower`` treats the letters A-Z as a-z.  Equal words have equal hashes;
-    the chance that two given different words share one is about 2**-60.
+    ``lower`` treats the letters A-Z as a-z; ``breaks`` tells the bytes between words.
+    Equal words have equal hashes; the chance that two given different words
+    share one is about 2**-60.
     """
+    (hashes,), bounds = _hash_words(column, lower, breaks, [None])
+    return hashes, bounds
+
+
+def word_and_stem_hashes(column: pa.Array, stem_bytes: int, lower: bool = True,
+                         breaks: np.ndarray = PUNCTUATION) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of every word and of its first bytes, and where each text's words start."""
+    (hashes, stems), bounds = _hash_words(column, lower, breaks, [None, stem_bytes])
+    return hashes, stems, bounds
+
+
+def _hash_words(column: pa.Array, lower: bool, breaks: np.ndarray,
+                lengths: list[int | None]) -> tuple[list[np.ndarray], np.ndarray]:
     data, starts = text_bytes(column)
     codes = _LOWER_CODES if lower else _BYTE_CODES
-    found, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    found: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in lengths]
+    firsts = [np.zeros(0, np.int64)]
     for low, high in _slices(data):
         part = data[low:high]
-        up, down = _power_tables(len(part))
+        up, down = power_tables(len(part))
         inner = starts[np.searchsorted(starts, low):np.searchsorted(starts, high)] - low
-        opens, closes = word_spans(part, np.append(inner, len(part)))
+        opens, closes = word_spans(part, np.append(inner, len(part)), breaks)
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(codes[part] * up[:len(part)], out=sums[1:])
-        found.append(mix((sums[closes] - sums[opens]) * down[opens]))
+        before, back = sums[opens], down[opens]
+        for hashes, length in zip(found, lengths, strict=True):
+            ends = closes if length is None else np.minimum(closes, opens + length)
+            hashes.append(mix((sums[ends] - before) * back))
         firsts.append(opens + low)
-    return np.concatenate(found), np.searchsorted(np.concatenate(firsts), starts)
+    return [np.concatenate(h) for h in found], np.searchsorted(np.concatenate(firsts), starts)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
