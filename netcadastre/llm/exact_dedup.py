@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netcadastre.llm.rows import ROW, numbered_rows, of_document, without_rows
 from netcadastre.session import staged
 from netcadastre.sources.tables import read_table
 
@@ -85,17 +86,11 @@ def mark_copies(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id")
 def drop_copies(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns unchanged.
 
-    The row that stays is the one ``mark_copies`` keeps.  Dropped rows are few
-    and known by their id, so texts are shuffled only where Spark cannot
-    broadcast the ids.
+    The longest text of a group stays, of equally long ones the first row.
     """
-    numbered = staged(docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
-                                  F.monotonically_increasing_id().alias("document_row")),
-                      "numbered-documents")
-    marks = mark_copies(numbered.select("document_row", F.col(f"document.`{text_col}`").alias("text")),
-                        "text", "document_row")
-    dropped = marks.where(~F.col("kept")).select(F.col("doc_id").alias("document_row"))
-    return numbered.join(dropped, "document_row", "left_anti").select("document.*")
+    numbered = numbered_rows(docs)
+    marks = mark_copies(numbered.select(ROW, of_document(text_col).alias("text")), "text", ROW)
+    return without_rows(numbered, marks.where(~F.col("kept")).select(F.col("doc_id").alias(ROW)))
 
 
 def document_copies(spark: SparkSession, base: str) -> DataFrame:

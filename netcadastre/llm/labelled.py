@@ -40,7 +40,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str,
 
 def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], columns: list[str],
                 text_col: str = "text", block_bytes: int = 1 << 20) -> DataFrame:
-    """``columns`` of ``docs`` and the ``score`` of every whole text."""
+    """``columns`` of ``docs`` and the ``score`` of every whole text; an own column of that name gives way."""
 
     def run(batches):
         for block in text_blocks(batches, text_col, block_bytes):
@@ -48,6 +48,7 @@ def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], column
             yield pa.RecordBatch.from_arrays(
                 [*(block.column(c) for c in columns), pa.array(values)], [*columns, "score"])
 
+    columns = [c for c in columns if c != "score"]
     kept = docs.select(*dict.fromkeys([*columns, text_col]))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
     return kept.mapInArrow(run, f"{schema}, score double")

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcadastre.llm.labelled import held_out, score_texts, training_sample
@@ -191,6 +191,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier, di
     return model, thresholds
 
 
+def language_threshold(thresholds: dict[str | None, float]) -> Column:
+    """The threshold of the language in ``lang``; other languages have that of all together."""
+    threshold = F.lit(thresholds[None])
+    for language, value in thresholds.items():
+        if language is not None:
+            threshold = F.when(F.col("lang") == language, value).otherwise(threshold)
+    return threshold
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the texts whose score reaches the threshold of their language."""
+    model, thresholds = fit_toxicity(docs, labels)
+    scored = score_texts(docs, model.score, docs.columns)
+    return scored.where(F.col("score") < language_threshold(thresholds)).drop("score")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Toxicity of every whole text.
 
@@ -201,12 +217,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels in the sample.
     """
     model, thresholds = fit_toxicity(docs, labels)
-    scored = score_texts(docs, model.score, ["doc_id", "lang"])
-    known = [(k, v) for k, v in thresholds.items() if k is not None]
-    threshold = F.lit(thresholds[None])
-    for language, value in known:
-        threshold = F.when(F.col("lang") == language, value).otherwise(threshold)
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+    threshold = language_threshold(thresholds)
+    return score_texts(docs, model.score, ["doc_id", "lang"]).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"),
                          (F.col("score") >= threshold).alias("rejected"))
 
