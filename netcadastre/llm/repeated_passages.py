@@ -273,7 +273,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                          F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("tag"))
     places = (repeated_places(marked.select("id", "tag", "text"))
               .groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
-    return marked.join(places, ["id", "tag"], "left").select("doc_id", "text", "places").mapInArrow(
+    # the places grow with the collection: always merged, never broadcast
+    return marked.join(places.hint("merge"), ["id", "tag"], "left").select("doc_id", "text", "places").mapInArrow(
         _drop_places, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
                       "n_words long, n_removed long, kept_text string")
 

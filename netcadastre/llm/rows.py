@@ -21,5 +21,9 @@ def of_document(name: str) -> Column:
 
 
 def without_rows(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The original rows except those whose number is in ``dropped``."""
-    return numbered.join(dropped, ROW, "left_anti").select("document.*")
+    """The original rows except those whose number is in ``dropped``.
+
+    The numbers are written first, so that Spark knows their size before it
+    decides whether texts have to be shuffled.
+    """
+    return numbered.join(staged(dropped, "dropped-rows"), ROW, "left_anti").select("document.*")
