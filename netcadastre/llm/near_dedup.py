@@ -10,7 +10,8 @@
 3. The connected groups so found are compared on their full shingle sets; the
    links confirmed there give the result.
 
-Large buckets and groups are cut into blocks, and every two blocks meet in a
+Members are compared in the order of their set ids, so the buckets of one group
+mostly name the same links.  Large buckets and groups are cut into blocks, and every two blocks meet in a
 task of their own, so no group has to fit into one task.
 
 Two texts with a similarity of exactly 0.8 share no bucket with a chance of
@@ -201,7 +202,7 @@ def likely_links(classes: DataFrame, percent: int) -> DataFrame:
     shared = staged(entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
     members = entries.join(shared, "key").join(classes.select("set_id", "n_shingles", "bits"), "set_id")
     return (in_block_pairs(members, "key", BUCKET_BLOCK).select("pair", "set_id", "n_shingles", "bits")
-            .repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long").distinct())
+            .repartition("pair").sortWithinPartitions("pair", "set_id").mapInArrow(compare, "a long, b long").distinct())
 
 
 def confirmed_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -238,7 +239,7 @@ def confirmed_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
     sets = texts.select("component", "size", "set_id", "text").mapInArrow(
         shingle, "component long, size long, set_id long, shingles binary")
     return (in_block_pairs(sets, "component", SET_BLOCK).select("pair", "set_id", "shingles")
-            .repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long").distinct())
+            .repartition("pair").sortWithinPartitions("pair", "set_id").mapInArrow(compare, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -259,8 +260,9 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     wanted = staged(groups.join(sizes, "component").join(classes, F.col("node") == classes["set_id"])
                     .select("component", "size", "set_id", F.col("doc_id").alias("named"), "mark"), "likely-groups")
+    # the wanted rows grow with the collection: always merged, never broadcast
     texts = (docs.select("doc_id", "text").join(
-        wanted, docs["doc_id"].eqNullSafe(F.col("named")) & (F.xxhash64(docs["text"]) == F.col("mark")))
+        wanted.hint("merge"), docs["doc_id"].eqNullSafe(F.col("named")) & (F.xxhash64(docs["text"]) == F.col("mark")))
         .dropDuplicates(["set_id"]))
     linked = connected_components(confirmed_links(texts, width, percent))
     placed = signed.select("doc_id", "n_shingles", "set_id", "row").join(
