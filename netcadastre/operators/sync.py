@@ -91,8 +91,11 @@ def rows_with_new_key(source: DataFrame, target: DataFrame, source_key: str,
     when the target has no non-null key.
     """
     known = non_null_keys(target, target_key)
-    fresh = source.join(known, source[source_key] == known["_key"], "left_anti")
-    return fresh.where(F.col(source_key).isNotNull() | ~holds_non_null(target, target_key))
+    # rows without key match nothing: they stay out of the join, where they would meet in one task
+    keyed = source.where(F.col(source_key).isNotNull())
+    fresh = keyed.join(known, keyed[source_key] == known["_key"], "left_anti")
+    unkeyed = source.where(F.col(source_key).isNull() & ~holds_non_null(target, target_key))
+    return fresh.unionByName(unkeyed)
 
 
 def insert_missing(target: DataFrame, source: DataFrame, source_key: str, target_key: str,
@@ -115,8 +118,10 @@ def insert_missing_pairs(target: DataFrame, source: DataFrame, keys: list[str],
     """
     known = target.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]) \
         .where(_all([F.col(f"_k{i}").isNotNull() for i in range(len(keys))])).distinct()
-    cond = _all([source[k] == known[f"_k{i}"] for i, k in enumerate(keys)])
-    added = source.join(known, cond, "left_anti")
+    complete = _all([F.col(k).isNotNull() for k in keys])
+    keyed = source.where(complete)
+    cond = _all([keyed[k] == known[f"_k{i}"] for i, k in enumerate(keys)])
+    added = keyed.join(known, cond, "left_anti").unionByName(source.where(~complete))
     mapping = mapping or {c: c for c in source.columns}
     return target.unionByName(project_as(added, target, mapping))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcadastre.functions.transliteration import romanize
-from netcadastre.plans.buildings import unmatched_houses as unmatched_houses_job
+from netcadastre.plans.buildings import unmatched_houses as unmatched_houses_job, unmatched_houses_order
 from netcadastre.session import scratch_path
 from netcadastre.sources.reports import (
     export_report_csv, exportable_columns as exportable, read_lines, row_text, rows_as_records,
@@ -38,7 +38,7 @@ def report_row_text(spark: SparkSession, base: str) -> DataFrame:
 def report_csv_export(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the unmatched-houses report as one windows-1251 file and read its lines back."""
     out_dir = out_dir or scratch_path(spark, "unmatched-houses-report")
-    export_report_csv(unmatched_houses_job(spark, base), out_dir)
+    export_report_csv(unmatched_houses_job(spark, base), out_dir, unmatched_houses_order())
     return read_lines(spark, out_dir)
 
 

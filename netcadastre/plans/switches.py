@@ -20,7 +20,7 @@ from netcadastre.operators.sync import (
 )
 from netcadastre.schemas import SWITCH_INSERT_MAPPING, SWITCH_UPDATE_MAPPING
 from netcadastre.session import staged
-from netcadastre.sources.publish import publish_table
+from netcadastre.sources.publish import publish_table, publish_tables
 from netcadastre.sources.tables import read_table
 
 SWITCH_ID = "cubic_switch_id"
@@ -246,7 +246,10 @@ def switch_aggregation_root(spark: SparkSession, base: str) -> DataFrame:
     return assign_aggregation_roots(read_table(spark, base, "switch_register"))
 
 
-def switch_update(spark: SparkSession, base: str) -> DataFrame:
+def switch_update(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The updated switch inventory, published together with the report of missing switches."""
     snapshot, register = _pair(spark, base)
-    return update_switches_full(register, snapshot, read_table(spark, base, "house_register"),
-                                read_table(spark, base, "house_entrances"))
+    buildings = read_table(spark, base, "house_register")
+    updated = update_switches_full(register, snapshot, buildings, read_table(spark, base, "house_entrances"))
+    missing = missing_switch_report(snapshot, remove_absent_switches(register, snapshot), buildings)
+    return publish_tables({"switch_register": updated, "missing_switches": missing}, root)["switch_register"]

@@ -60,15 +60,26 @@ def current_version_path(spark: SparkSession, root: str, name: str) -> str | Non
     return f"{table_dir(root, name)}/v{committed[-1]:08d}"
 
 
-def publish(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as the next version of table ``name`` and return its folder."""
+def write_version(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as the next version of table ``name``, not yet visible to readers; returns its folder."""
     spark = df.sparkSession
     existing = _versions(spark, table_dir(root, name))
     number = (existing[-1][0] + 1) if existing else 1
     path = f"{table_dir(root, name)}/v{number:08d}"
     df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def switch_readers(spark: SparkSession, path: str) -> None:
+    """Make a written version the current one."""
     fs, jpath = _fs(spark, path)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, COMMIT_MARKER), False).close()
+
+
+def publish(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as the next version of table ``name``, make it current and return its folder."""
+    path = write_version(df, root, name)
+    switch_readers(df.sparkSession, path)
     return path
 
 
@@ -93,11 +104,17 @@ def publish_table(df: DataFrame, root: str | None, name: str) -> DataFrame:
 
 def publish_tables(tables: dict[str, DataFrame], root: str | None) -> dict[str, DataFrame]:
     """Publish tables that do not read each other; their writes are submitted
-    together from separate threads, so Spark runs the jobs side by side."""
+    together from separate threads, so Spark runs the jobs side by side.
+
+    Readers are switched only when every table is written: if one fails, all
+    tables stay as they were."""
     if not tables:
         return {}
     spark = next(iter(tables.values())).sparkSession
     root = root or scratch_path(spark, "published")
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {name: pool.submit(publish_table, df, root, name) for name, df in tables.items()}
-        return {name: future.result() for name, future in futures.items()}
+        futures = {name: pool.submit(write_version, df, root, name) for name, df in tables.items()}
+        paths = {name: future.result() for name, future in futures.items()}
+    for path in paths.values():
+        switch_readers(spark, path)
+    return {name: spark.read.parquet(path) for name, path in paths.items()}

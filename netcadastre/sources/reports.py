@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,22 +32,25 @@ def exportable_columns(df: DataFrame, hidden: list[str] | tuple[str, ...] = ())
     return df.select(*keep)
 
 
-def export_report_csv(df: DataFrame, path: str, encoding: str = "windows-1251") -> str:
-    """Write ``df`` as one text file: header line, then one line per row in order.
+def export_report_csv(df: DataFrame, path: str, order: list[Column], encoding: str = "windows-1251") -> str:
+    """Write ``df`` as one text file: header line, then one line per row in ``order``.
 
     Every value is followed by ``;`` (null as empty); ``/`` and ``-`` inside
     values become ``\\``; values holding ``;``, a quote or a line break are
-    quoted with doubled quotes.  The rows keep the order of ``df``: the report
-    is sorted before it is written and collapsed into a single ordered
-    partition, since the report must be one file.  Returns ``path``.
+    quoted with doubled quotes.  The rows are sorted within the one partition
+    that is written, since the report must be one file.  A letter that the
+    encoding lacks fails the export.  Returns ``path``.
     """
     spark = df.sparkSession
     enable_legacy_charsets(spark)
-    cleaned = df.select(*[F.translate(F.col(c).cast("string"), "/-", "\\\\").alias(c)
+    # checked in a filter: the writer would put a question mark for such a letter
+    encodable = F.length(F.encode(F.concat_ws("", *df.columns), encoding)) >= 0
+    ordered = df.where(encodable).repartition(1).sortWithinPartitions(*order)
+    cleaned = ordered.select(*[F.translate(F.col(c).cast("string"), "/-", "\\\\").alias(c)
                           for c in df.columns])
     # an unnamed empty last column puts a ';' after the last value of every line
     cleaned = cleaned.withColumn("", F.lit(None).cast("string"))
-    (cleaned.coalesce(1).write.mode("errorifexists")
+    (cleaned.write.mode("errorifexists")
      .option("sep", ";").option("header", "true").option("encoding", encoding)
      .option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").option("emptyValue", "")

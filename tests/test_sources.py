@@ -50,7 +50,7 @@ def test_report_export_lines(spark, tmp_path):
     df = spark.createDataFrame([("Київ", "a/b-c", None, "x;y", "9"), (" b ", "q\"z", "h", None, "10")],
                                "city string, street string, house string, house_id string, cnt string")
     out = str(tmp_path / "report")
-    export_report_csv(df.orderBy(F.col("cnt").desc_nulls_first()), out)
+    export_report_csv(df, out, [F.col("cnt").desc_nulls_first()])
     lines = [r["line"] for r in read_lines(spark, out).collect()]
     assert lines == ["city;street;house;house_id;cnt;", 'Київ;a\\b\\c;;"x;y";9;', ' b ;"q""z";h;;10;']
 
@@ -97,3 +97,38 @@ def test_romanize_place_names(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r[0] for r in df.select(romanize(F.col("n"))).collect()]
     assert got == ["Kyiv", "Zhytomyr", "Zaporizhzhia", "Zghurivka", "Yahotyn", "Bila Tserkva", "Mistohrad"]
+
+
+def test_report_keeps_its_order_from_many_partitions(spark, tmp_path):
+    df = spark.range(500).selectExpr("cast(id as string) as id", "id as n").repartition(13)
+    out = str(tmp_path / "ordered")
+    export_report_csv(df.select("id", "n"), out, [F.col("n").desc()])
+    assert [r["line"] for r in read_lines(spark, out).collect()] == \
+        ["id;n;"] + [f"{n};{n};" for n in range(499, -1, -1)]
+
+
+def test_report_with_a_letter_outside_the_encoding_fails(spark, tmp_path):
+    df = spark.createDataFrame([("Кам\u02bcянське",)], "city string")
+    with pytest.raises(Exception):
+        export_report_csv(df, str(tmp_path / "bad"), [F.col("city")])
+
+
+def test_bad_pit_id_fails_whatever_is_read(spark, tmp_path):
+    path = str(tmp_path / "ducts.csv")
+    _write(path, "pit_id_1;pit_id_2;distance\n1;2;45\n1.5;3;7\n", "windows-1251")
+    from netcadastre.sources.snapshots import read_duct_snapshot
+    with pytest.raises(Exception):
+        read_duct_snapshot(spark, path).count()
+    with pytest.raises(Exception):
+        read_duct_snapshot(spark, path).select("distance").collect()
+
+
+def test_tables_published_together_stay_old_when_one_fails(spark, tmp_path):
+    from netcadastre.sources.publish import publish_tables, read_published
+    root = str(tmp_path / "together")
+    old, new = spark.createDataFrame([(1,)], "v int"), spark.createDataFrame([(2,)], "v int")
+    publish_tables({"a": old, "b": old}, root)
+    broken = new.withColumn("v", F.raise_error(F.lit("stop")).cast("int"))
+    with pytest.raises(Exception):
+        publish_tables({"a": new, "b": broken}, root)
+    assert [read_published(spark, root, t).first()["v"] for t in ("a", "b")] == [1, 1]
