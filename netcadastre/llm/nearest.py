@@ -22,9 +22,9 @@ from netcadastre.session import staged
 from netcadastre.sources.tables import read_table
 
 SCALE = 1024
-TREE_ROWS = 4096
+TREE_ROWS = 8192
 QUERY_ROWS = 4096
-PAGE_ROWS = 64
+PAGE_ROWS = 512
 FAN_OUT = 16
 
 
@@ -95,8 +95,12 @@ def search_tree(tree: dict[str, np.ndarray], query_id: int, query: np.ndarray,
         if tree["leaf"][page]:
             hopeful = ceiling(tree["norms"][low:high], np.abs(away - tree["to_pivot"][low:high])) >= least
             rows = np.flatnonzero(hopeful & (tree["ids"][low:high] != query_id)) + low
-            best_ids = np.concatenate([best_ids, tree["ids"][rows]])
-            best = np.concatenate([best, tree["vectors"][rows] @ query])
+            products = tree["vectors"][rows] @ query
+            better = products >= least
+            if not better.any():
+                continue
+            best_ids = np.concatenate([best_ids, tree["ids"][rows[better]]])
+            best = np.concatenate([best, products[better]])
             top = np.lexsort((best_ids, -best))[:count]
             best_ids, best = best_ids[top], best[top]
         else:
