@@ -38,8 +38,10 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     links = messages.select("tree", "message", F.col("parent").alias("up"),
                             F.col("score").alias("total"), F.lit(1).alias("depth"))
     known = messages.select("tree", F.col("message").alias("up"), F.lit(True).alias("known"))
-    state = staged(links.join(known, ["tree", "up"], "left")
-                   .withColumn("up", F.when(F.col("known"), F.col("up"))).drop("known"), "reply-jumps")
+    # roots have nothing to look up and stay out of all joins
+    answers = (links.where("up is not null").join(known, ["tree", "up"], "left")
+               .withColumn("up", F.when(F.col("known"), F.col("up"))).drop("known"))
+    state = staged(links.where("up is null").unionByName(answers), "reply-jumps")
     jumps, open_before = [], None
     while True:
         still_open = state.where("up is not null").count()
@@ -49,10 +51,10 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         open_before = still_open
         above = state.select("tree", F.col("message").alias("up"), F.col("up").alias("next_up"),
                              F.col("total").alias("more"), F.col("depth").alias("further"))
-        state = staged(state.join(above, ["tree", "up"], "left").select(
+        jumped = state.where("up is not null").join(above, ["tree", "up"]).select(
             "tree", "message", F.col("next_up").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "reply-jumps")
+            (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("further")).alias("depth"))
+        state = staged(state.where("up is null").unionByName(jumped), "reply-jumps")
 
 
 def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
