@@ -175,9 +175,9 @@ def update_switches_full(register: DataFrame, snapshot: DataFrame, buildings: Da
         out = unplace_misplaced(out, buildings, entrances)
     # the parent lookup joins the table with itself: write it once first
     out = staged(place_switches(out, buildings, entrances, strict), "switches-placed")
-    out = attach_parent_switches(out)
-    out = attach_addresses(out, buildings)
-    return assign_aggregation_roots(out)
+    # the root search reads its input twice, so the addresses are joined after it
+    out = assign_aggregation_roots(attach_parent_switches(out))
+    return attach_addresses(out, buildings)
 
 
 # -------------------------------------------------------- table-level jobs
