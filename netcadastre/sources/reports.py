@@ -60,12 +60,15 @@ def export_report_csv(df: DataFrame, path: str, order: list[Column], encoding: s
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = "windows-1251") -> DataFrame:
-    """Lines of the text file(s) under ``path`` in file order, as column ``line``."""
+    """Lines of the text file(s) under ``path`` in file order, as column ``line``.
+
+    Large files are read in parts by several tasks.  The encoding must write a
+    line break as the one byte that ASCII has for it.
+    """
     enable_legacy_charsets(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    lines = F.split(F.decode("content", encoding), "\n")
-    # a final line break ends the last line rather than starting an empty one
-    lines = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)) \
-        .otherwise(lines)
-    return (files.select("path", F.posexplode(lines).alias("pos", "line"))
-            .orderBy("path", "pos").select("line"))
+    lines = spark.read.option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(path)
+    # within a part of a file the generated ids follow the lines
+    return (lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
+                         F.monotonically_increasing_id().alias("pos"),
+                         F.decode(F.col("value").cast("binary"), encoding).alias("line"))
+            .orderBy("file", "part", "pos").select("line"))
