@@ -103,9 +103,26 @@ def misplaced_switch_flags(register: DataFrame, buildings: DataFrame,
     return flags.where(F.col("outside_building") | F.col("off_entrance"))
 
 
-def unplace_misplaced(register: DataFrame, buildings: DataFrame, entrances: DataFrame) -> DataFrame:
-    """Clear the point of every row whose switch id is flagged as misplaced."""
-    flagged = misplaced_switch_flags(register, buildings, entrances) \
+def rows_placing_leaves_open(register: DataFrame, buildings: DataFrame) -> DataFrame:
+    """All rows of the switch ids that have a row without known building.
+
+    Placement gives every other row a new point, whatever its old one was.
+    """
+    houses = buildings.where(F.col(HOUSE).isNotNull()).select(F.col(HOUSE).alias("_h")).distinct()
+    open_ids = (left_join_spreading_nulls(register, [register[HOUSE]], houses, ["_h"])
+                .where(F.col("_h").isNull() & register[SWITCH_ID].isNotNull())
+                .select(register[SWITCH_ID].alias("_open")).distinct())
+    return register.where(F.col(SWITCH_ID).isNotNull()).join(
+        open_ids, F.col(SWITCH_ID) == F.col("_open"), "left_semi")
+
+
+def unplace_misplaced(register: DataFrame, buildings: DataFrame, entrances: DataFrame,
+                      checked: DataFrame | None = None) -> DataFrame:
+    """Clear the point of every row whose switch id is flagged as misplaced.
+
+    With ``checked`` only the switches of these rows are tested.
+    """
+    flagged = misplaced_switch_flags(register if checked is None else checked, buildings, entrances) \
         .select(F.col(SWITCH_ID).alias("_flagged"))
     joined = left_join_spreading_nulls(register, [register[SWITCH_ID]], flagged, ["_flagged"])
     cleared = F.when(F.col("_flagged").isNotNull(), F.lit(None)).otherwise(register["switches_geom"])
@@ -172,7 +189,9 @@ def update_switches_full(register: DataFrame, snapshot: DataFrame, buildings: Da
     addresses, aggregation roots."""
     out = sync_switches(register, snapshot)
     if unplace:
-        out = unplace_misplaced(out, buildings, entrances)
+        out = staged(out, "switches-synchronised")
+        checked = out if strict else rows_placing_leaves_open(out, buildings)
+        out = unplace_misplaced(out, buildings, entrances, checked)
     # the parent lookup joins the table with itself: write it once first
     out = staged(place_switches(out, buildings, entrances, strict), "switches-placed")
     # the root search reads its input twice, so the addresses are joined after it
