@@ -55,6 +55,20 @@ def test_report_export_lines(spark, tmp_path):
     assert lines == ["city;street;house;house_id;cnt;", 'Київ;a\\b\\c;;"x;y";9;', ' b ;"q""z";h;;10;']
 
 
+def test_report_lines_keep_their_order_when_read_in_parts(spark, tmp_path):
+    report = spark.range(5000).selectExpr("concat('Київ ', id) as city", "lpad(id, 5, '0') as cnt").repartition(7)
+    out = str(tmp_path / "report")
+    export_report_csv(report, out, [F.col("cnt").desc()])
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")
+    try:
+        lines = [r["line"] for r in read_lines(spark, out).collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert lines == ["city;cnt;"] + [f"Київ {i};{i:05d};" for i in range(4999, -1, -1)]
+
+
 def test_row_text_and_records(spark):
     df = spark.createDataFrame([("a", None, "Київ")], "k string, v string, w string")
     assert row_text(df).first()["row_text"] == "a--////--Київ"
