@@ -1,8 +1,8 @@
 """Allow and block rules for URLs, matched by host suffix and path prefix.
 
 Every URL is expanded into the expressions that could fit it: each suffix of
-its host at a label boundary, with each path prefix of a length that some rule
-has.  Expressions meet the rules on a short hash prefix, which keeps the join
+its host at a label boundary, up to the labels of the longest rule, with each
+path prefix of a length that some rule has.  Expressions meet the rules on a short hash prefix, which keeps the join
 key small; a match counts only when the full digests agree.  Of several fitting
 rules the longest wins.
 """
@@ -39,10 +39,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def host_suffixes(host: Column) -> Column:
-    """The host and every domain above it: a.b.c, b.c, c."""
+def host_suffixes(host: Column, most: int) -> Column:
+    """The host and every domain above it (a.b.c, b.c, c) that has at most ``most`` labels."""
     labels = F.split(host, r"\.", -1)
-    return F.transform(F.sequence(F.lit(1), F.size(labels)),
+    first = F.greatest(F.lit(1), F.size(labels) - most + 1)
+    return F.transform(F.sequence(first, F.size(labels)),
                        lambda first: F.array_join(F.slice(labels, first, F.size(labels)), "."))
 
 
@@ -65,12 +66,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
     rules = (rules.where("host is not null and path is not null")
              .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
              .select(_digest(F.col("host"), F.col("path")).alias("rule_digest"),
-                     F.length("path").alias("path_length"),
+                     F.length("path").alias("path_length"), F.size(F.split("host", r"\.", -1)).alias("labels"),
                      F.struct(F.length(F.concat("host", "path")).alias("length"),
                               F.length("host").alias("host_length"),
                               F.concat("host", "path").alias("rule"), "verdict").alias("fit"))
              .withColumn("prefix", F.substring("rule_digest", 1, HASH_PREFIX_DIGITS)))
-    lengths = rules.agg(F.sort_array(F.collect_set("path_length"))).first()[0]
+    lengths, most_labels = rules.agg(F.sort_array(F.collect_set("path_length")), F.max("labels")).first()
     results = ["host", "path", "rule", "verdict"]
     carried = [c for c in pages.columns if c not in results]
     # written once: the expressions find their page again by its row number
@@ -81,7 +82,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
     usable = F.filter(F.array(*[F.lit(n) for n in lengths]).cast("array<int>"),
                       lambda n: n <= F.length("path"))
     expressions = (judged.where(F.col("host") != "")
-                   .select("page_row", "path", F.explode(host_suffixes(F.col("host"))).alias("suffix"),
+                   .select("page_row", "path", F.explode(host_suffixes(F.col("host"), most_labels or 1)).alias("suffix"),
                            usable.alias("cuts"))
                    .select("page_row", F.explode(F.transform(
                        "cuts", lambda n: _digest(F.col("suffix"), F.substring(F.col("path"), F.lit(1), n))))
