@@ -11,8 +11,11 @@
    links confirmed there give the result.
 
 Members are compared in the order of their set ids, so the buckets of one group
-mostly name the same links.  Large buckets and groups are cut into blocks, and every two blocks meet in a
-task of their own, so no group has to fit into one task.
+mostly name the same links.  Large buckets and groups are cut into blocks, so
+none has to fit into one task.  Each block is first compared within itself and
+with the first member of all, which connects nearly everything that belongs
+together.  Only what is still apart from the largest connected part then meets
+all other blocks, two blocks at a time.
 
 Two texts with a similarity of exactly 0.8 share no bucket with a chance of
 3e-6 and fall below the margin of the estimate with a chance of 4e-6.
@@ -24,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcadastre.llm.components import connected_components
@@ -139,16 +142,57 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
     ).withColumn("row", F.monotonically_increasing_id())
 
 
-def in_block_pairs(members: DataFrame, group: str, block: int) -> DataFrame:
-    """Deal the members of every group (column ``size``) to blocks; rows are repeated for each pair of blocks."""
+def own_blocks(group: str, block: int) -> Column:
+    """The blocks in which a member of a group is compared first.
+
+    Rows have ``size`` and ``first`` (number and smallest set_id of the group's
+    members).  The first member is in all blocks, others are in one.
+    """
     blocks = F.ceil(F.col("size") / block)
-    own = F.pmod(F.xxhash64("set_id"), blocks)
-    return (members.withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-            # with several blocks, a block alone would repeat the work of its pairs
-            .where((blocks == 1) | (F.col("own") != F.col("other")))
-            .withColumn("pair", F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")))
-            .drop("own", "other"))
+    numbers = F.when(F.col("set_id") == F.col("first"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64("set_id"), blocks)))
+    return F.transform(numbers, lambda number: F.xxhash64(group, number))
+
+
+def blocks_between_parts(members: DataFrame, group: str, links: DataFrame, block: int) -> DataFrame:
+    """Where members of groups that ``links`` leave in several parts meet again.
+
+    ``members`` has the group and set_id.  Members outside the largest part of
+    their group meet all others, those of the largest part only them.  Returns
+    the group, set_id and meets, the pairs of blocks to which a member belongs.
+    """
+    ids = members.select(F.col("set_id").alias("a")).distinct()
+    parts = connected_components(links.join(ids, "a", "left_semi")).toDF("set_id", "part")
+    placed = staged(members.select(group, "set_id").join(parts, "set_id", "left")
+                    .select(group, "set_id", F.coalesce("part", "set_id").alias("part")), "group-parts")
+    largest = (placed.groupBy(group, "part").agg(F.count("*").alias("size"))
+               .groupBy(group).agg(F.max(F.struct("size", "part")).alias("main"), F.sum("size").alias("size"))
+               .where(F.col("size") > F.col("main.size")))
+    outside = F.ceil((F.col("size") - F.col("main.size")) / block)
+    inside = F.ceil(F.col("main.size") / block)
+    in_main, dealt = F.col("part") == F.col("main.part"), F.xxhash64("set_id")
+    own = F.when(in_main, outside + F.pmod(dealt, inside)).otherwise(F.pmod(dealt, outside))
+    others = F.sequence(F.lit(0).cast("long"), F.when(in_main, outside).otherwise(outside + inside) - 1)
+    return (placed.join(largest, group).withColumn("own", own).withColumn("others", others)
+            .select(group, "set_id", F.transform(
+                F.filter("others", lambda other: other != F.col("own")),
+                lambda other: F.xxhash64(F.col(group), F.least("own", other), F.greatest("own", other)))
+                .alias("meets")))
+
+
+def links_in_groups(members: DataFrame, group: str, large: DataFrame, block: int,
+                    compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect what belongs together in every group.
+
+    ``members`` has the group, size, first and set_id, ``large`` those of the
+    groups with more than ``block`` members; ``compare`` finds links among
+    members that share an entry of ``meets``.
+    """
+    links = compare(members.select(group, "set_id", own_blocks(group, block).alias("meets")))
+    if large.isEmpty():
+        return links
+    links = staged(links, "links-within-blocks")
+    return links.unionByName(compare(blocks_between_parts(large, group, links, block)))
 
 
 def _groups(batches, columns: list[str]) -> Iterator[dict[str, list]]:
@@ -198,25 +242,32 @@ def likely_links(classes: DataFrame, percent: int) -> DataFrame:
                 found = []
         yield _links(found)
 
+    def compared(placed: DataFrame) -> DataFrame:
+        return (placed.join(classes.select("set_id", "n_shingles", "bits"), "set_id")
+                .select(F.explode("meets").alias("pair"), "set_id", "n_shingles", "bits")
+                .repartition("pair").sortWithinPartitions("pair", "set_id")
+                .mapInArrow(compare, "a long, b long").distinct())
+
     entries = classes.select("set_id", F.explode("keys").alias("key"))
-    shared = staged(entries.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "shared-buckets")
-    members = entries.join(shared, "key").join(classes.select("set_id", "n_shingles", "bits"), "set_id")
-    return (in_block_pairs(members, "key", BUCKET_BLOCK).select("pair", "set_id", "n_shingles", "bits")
-            .repartition("pair").sortWithinPartitions("pair", "set_id").mapInArrow(compare, "a long, b long").distinct())
+    shared = staged(entries.groupBy("key").agg(F.count("*").alias("size"), F.min("set_id").alias("first"))
+                    .where("size > 1"), "shared-buckets")
+    large = staged(shared.where(F.col("size") > BUCKET_BLOCK), "large-buckets")
+    return links_in_groups(entries.join(shared, "key"), "key", entries.join(large, "key"), BUCKET_BLOCK, compared)
 
 
-def confirmed_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def confirmed_links(docs: DataFrame, wanted: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between texts of one group whose full shingle sets are similar enough.
 
-    ``texts`` has component, size (of the component), set_id and text.
+    ``wanted`` has component, size (of the component), set_id, and named and
+    mark, by which the text is found in ``docs``.
     """
 
     def shingle(batches):
         for block in text_blocks(batches, "text"):
             sets = [s.tobytes() for s in shingle_sets(block.column("text"), width)]
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(c) for c in ("component", "size", "set_id")), pa.array(sets, pa.binary())],
-                ["component", "size", "set_id", "shingles"])
+                [block.column("meets"), block.column("set_id"), pa.array(sets, pa.binary())],
+                ["meets", "set_id", "shingles"])
 
     def compare(batches):
         for group in _groups(batches, ["set_id", "shingles"]):
@@ -236,10 +287,20 @@ def confirmed_links(texts: DataFrame, width: int, percent: int) -> DataFrame:
             one, other = holding_links(len(ids), similar)
             yield _links([(ids[a], ids[b]) for a, b in zip(one, other, strict=True)])
 
-    sets = texts.select("component", "size", "set_id", "text").mapInArrow(
-        shingle, "component long, size long, set_id long, shingles binary")
-    return (in_block_pairs(sets, "component", SET_BLOCK).select("pair", "set_id", "shingles")
-            .repartition("pair").sortWithinPartitions("pair", "set_id").mapInArrow(compare, "a long, b long").distinct())
+    def compared(placed: DataFrame) -> DataFrame:
+        # the wanted rows grow with the collection: always merged, never broadcast
+        named = placed.join(wanted.select("set_id", "named", "mark"), "set_id").hint("merge")
+        texts = (docs.select("doc_id", "text").join(
+            named, F.col("doc_id").eqNullSafe(F.col("named")) & (F.xxhash64("text") == F.col("mark")))
+            .dropDuplicates(["set_id"]))
+        return (texts.select("meets", "set_id", "text").mapInArrow(
+                    shingle, "meets array<long>, set_id long, shingles binary")
+                .select(F.explode("meets").alias("pair"), "set_id", "shingles")
+                .repartition("pair").sortWithinPartitions("pair", "set_id")
+                .mapInArrow(compare, "a long, b long").distinct())
+
+    members = wanted.withColumn("first", F.col("component"))
+    return links_in_groups(members, "component", members.where(F.col("size") > SET_BLOCK), SET_BLOCK, compared)
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -260,11 +321,7 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     wanted = staged(groups.join(sizes, "component").join(classes, F.col("node") == classes["set_id"])
                     .select("component", "size", "set_id", F.col("doc_id").alias("named"), "mark"), "likely-groups")
-    # the wanted rows grow with the collection: always merged, never broadcast
-    texts = (docs.select("doc_id", "text").join(
-        wanted.hint("merge"), docs["doc_id"].eqNullSafe(F.col("named")) & (F.xxhash64(docs["text"]) == F.col("mark")))
-        .dropDuplicates(["set_id"]))
-    linked = connected_components(confirmed_links(texts, width, percent))
+    linked = connected_components(confirmed_links(docs, wanted, width, percent))
     placed = signed.select("doc_id", "n_shingles", "set_id", "row").join(
         linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "group", F.coalesce("component", "set_id"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from netcadastre.llm import near_dedup
 from netcadastre.llm.components import connected_components
 from netcadastre.llm.exact_dedup import digests, drop_copies, mark_copies, merge_runs
 from netcadastre.llm.near_dedup import drop_near_duplicates, near_duplicates
@@ -52,7 +53,11 @@ def test_repeated_rows_leave_one(spark):
         assert drop(rows.limit(0)).count() == 0
 
 
-def test_near_duplicates(spark, texts):
+@pytest.mark.parametrize("block", [1024, 3])
+def test_near_duplicates(spark, texts, block, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BUCKET_BLOCK", block)
+    monkeypatch.setattr(near_dedup, "SET_BLOCK", block)
+
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
