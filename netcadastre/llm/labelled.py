@@ -33,22 +33,25 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str,
               .select(labels["doc_id"].alias("_id"), labels[label].cast("int").alias("label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
     # bounded by ``rows``, so the texts are not shuffled to find them
-    return (docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("_id"))
-            .where(F.coalesce(F.octet_length(docs["text"]), F.lit(0)) <= SAMPLE_TEXT_BYTES)
-            .select(docs["text"], docs["lang"], "label"))
+    return (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+            .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_TEXT_BYTES)
+            .select("text", "lang", "label"))
 
 
 def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], columns: list[str],
-                text_col: str = "text", block_bytes: int = 1 << 20) -> DataFrame:
-    """``columns`` of ``docs`` and the ``score`` of every whole text; an own column of that name gives way."""
+                text_col: str = "text", block_bytes: int = 1 << 20, score_col: str = "score") -> DataFrame:
+    """``columns`` of ``docs`` and, as ``score_col``, the score of every whole text.
+
+    A column of ``docs`` with that name gives way.
+    """
 
     def run(batches):
         for block in text_blocks(batches, text_col, block_bytes):
             values = score(block.column(text_col)).astype(np.float64)
             yield pa.RecordBatch.from_arrays(
-                [*(block.column(c) for c in columns), pa.array(values)], [*columns, "score"])
+                [*(block.column(c) for c in columns), pa.array(values)], [*columns, score_col])
 
-    columns = [c for c in columns if c != "score"]
+    columns = [c for c in columns if c != score_col]
     kept = docs.select(*dict.fromkeys([*columns, text_col]))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    return kept.mapInArrow(run, f"{schema}, score double")
+    return kept.mapInArrow(run, f"{schema}, `{score_col}` double")

@@ -16,6 +16,14 @@ def numbered_rows(docs: DataFrame) -> DataFrame:
                               F.monotonically_increasing_id().alias(ROW)), "numbered-documents")
 
 
+def free_name(docs: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores in front until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while wanted.lower() in taken:
+        wanted = f"_{wanted}"
+    return wanted
+
+
 def of_document(name: str) -> Column:
     return F.col("document").getField(name)
 

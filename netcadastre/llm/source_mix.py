@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from netcadastre.llm.rows import free_name
 from netcadastre.session import staged
 from netcadastre.sources.tables import read_table
 
@@ -142,11 +143,12 @@ def mixed_documents(docs: DataFrame, weights: DataFrame | None = None, share: fl
                                draw(docs["doc_id"], seed).alias("drawn")), "document-sizes")
     weights = repeating_weights(sizes) if weights is None else weights
     plan = plan_mix(sizes, weights, share, max_epochs).select("of_source", "repeats", "last_draw")
-    copies = F.col("repeats") + (draw(docs["doc_id"], seed) <= F.col("last_draw")).cast("long")
+    copies = plan["repeats"] + (draw(docs["doc_id"], seed) <= plan["last_draw"]).cast("long")
+    copy = free_name(docs, "copy")
     return (docs.join(plan, docs["source"].eqNullSafe(plan["of_source"]))
             .select(*[docs[c] for c in docs.columns],
-                    F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias("_copy"))
-            .drop("_copy"))
+                    F.explode(F.array_repeat(F.lit(0), copies.cast("int"))).alias(copy))
+            .drop(copy))
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

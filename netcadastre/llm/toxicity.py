@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcadastre.llm.labelled import held_out, score_texts, training_sample
+from netcadastre.llm.rows import free_name
 from netcadastre.llm.words import ragged_ranges, word_and_stem_hashes
 from netcadastre.sources.tables import read_table
 
@@ -203,8 +204,9 @@ def language_threshold(thresholds: dict[str | None, float]) -> Column:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts whose score reaches the threshold of their language."""
     model, thresholds = fit_toxicity(docs, labels)
-    scored = score_texts(docs, model.score, docs.columns)
-    return scored.where(F.col("score") < language_threshold(thresholds)).drop("score")
+    score = free_name(docs, "score")
+    scored = score_texts(docs, model.score, docs.columns, score_col=score)
+    return scored.where(F.col(score) < language_threshold(thresholds)).drop(score)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -218,9 +220,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     model, thresholds = fit_toxicity(docs, labels)
     threshold = language_threshold(thresholds)
-    return score_texts(docs, model.score, ["doc_id", "lang"]).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"),
-                         (F.col("score") >= threshold).alias("rejected"))
+    return score_texts(docs, model.score, ["doc_id", "lang"]).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"),
+        (F.col("score") >= threshold).alias("rejected"))
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
