@@ -38,6 +38,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str,
             .select("text", "lang", "label"))
 
 
+def passes(texts: int, least: int, steps: int, batch: int) -> int:
+    """How often to go through a sample: ``least`` times, a small one until ``steps`` batches were seen."""
+    return max(least, round(steps * batch / max(texts, 1)))
+
+
 def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], columns: list[str],
                 text_col: str = "text", block_bytes: int = 1 << 20, score_col: str = "score") -> DataFrame:
     """``columns`` of ``docs`` and, as ``score_col``, the score of every whole text.

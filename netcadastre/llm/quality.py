@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcadastre.llm.labelled import held_out, score_texts, training_sample
+from netcadastre.llm.labelled import held_out, passes, score_texts, training_sample
 from netcadastre.llm.words import ragged_ranges, text_bytes, word_hashes
 from netcadastre.sources.tables import read_table
 
 BUCKETS = 1 << 15
 FACTORS = 6
-EPOCHS = 6
+EPOCHS, STEPS = 6, 560
 BATCH = 64
 RATE = 0.05
 SHRINK = 1e-4
@@ -134,7 +134,7 @@ def train(x: Features, labels: np.ndarray, seed: int = 1) -> FactorisationMachin
     model.bias = 0.0
     importance = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     squares_w, squares_v, squares_b = np.full(size, 1e-6), np.full((size, FACTORS), 1e-6), 1e-6
-    for _ in range(EPOCHS):
+    for _ in range(passes(len(labels), EPOCHS, STEPS, BATCH)):
         order = rng.permutation(len(labels))
         for first in range(0, len(order), BATCH):
             texts = order[first:first + BATCH]

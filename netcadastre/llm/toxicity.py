@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcadastre.llm.labelled import held_out, score_texts, training_sample
+from netcadastre.llm.labelled import held_out, passes, score_texts, training_sample
 from netcadastre.llm.rows import free_name
 from netcadastre.llm.words import ragged_ranges, word_and_stem_hashes
 from netcadastre.sources.tables import read_table
@@ -30,10 +30,12 @@ DIMENSIONS = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 PADDING = max(WIDTHS) - 1
-EPOCHS = 4
+EPOCHS, STEPS = 4, 300
 BATCH = 64
 RATE = 0.1
 CALIBRATION_SHARE = 5
+#: Toxic and other texts that a threshold of its own needs at least.
+CALIBRATION_TEXTS = 20
 PREDICTED_FROM = 0.3
 SLICE_WORDS = 1 << 16
 
@@ -108,7 +110,7 @@ def train(rows: np.ndarray, starts: np.ndarray, labels: np.ndarray, seed: int =
         return model
     squares = {"embeddings": np.full(len(embeddings), 1e-4, np.float32), "weights": np.full(len(weights), 1e-2),
                "bias": 1e-2, **{w: np.full(f.shape, 1e-2, np.float32) for w, f in filters.items()}}
-    for _ in range(EPOCHS):
+    for _ in range(passes(len(labels), EPOCHS, STEPS, BATCH)):
         order = rng.permutation(len(labels))
         for first in range(0, len(order), BATCH):
             texts = order[first:first + BATCH]
@@ -156,8 +158,11 @@ def train(rows: np.ndarray, starts: np.ndarray, labels: np.ndarray, seed: int =
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray, default: float = 0.5) -> float:
-    """The cut with the best F1 on the given texts; of equally good cuts, the one nearest to ``default``."""
-    if labels.sum() == 0 or labels.sum() == len(labels):
+    """The cut with the best F1 on the given texts; of equally good cuts, the one nearest to ``default``.
+
+    Fewer than ``CALIBRATION_TEXTS`` of either kind say too little; then it is ``default``.
+    """
+    if min(labels.sum(), len(labels) - labels.sum()) < CALIBRATION_TEXTS:
         return default
     ordered = np.unique(scores)
     cuts = np.append((ordered[1:] + ordered[:-1]) / 2, default)
@@ -171,7 +176,7 @@ def best_threshold(scores: np.ndarray, labels: np.ndarray, default: float = 0.5)
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier, dict[str | None, float]]:
     """The classifier and the threshold of every language in the sample.
 
-    A language with labels of one kind only gets the threshold of all languages together.
+    A language with few labels of either kind gets the threshold of all languages together.
     """
     sample = training_sample(docs, labels, "toxic").toArrow()
     rows, starts = padded_words(sample.column("text"))
