@@ -79,6 +79,8 @@ class TextClassifier:
                 wider = found[:, place * FILTERS:]
                 wider += np.take(responses[place], rows[0, low + place:high + place], axis=0)
                 wider += np.take(responses[place], rows[1, low + place:high + place], axis=0)
+            # windows that start behind a text's last word would read the next text
+            found[rows[0, low:high] == BUCKETS] = -np.inf
             edges = np.maximum(starts[first:last] - low, 0)
             part = strongest[first:last]
             np.maximum(part, np.maximum.reduceat(found, edges, axis=0), out=part)

@@ -1,7 +1,10 @@
 """Classifiers, URL rules and mixing on rows that the tests make up."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from netcadastre.llm import toxicity
 from netcadastre.llm.quality import score_quality
 from netcadastre.llm.source_mix import mix_sources, mixed_documents
 from netcadastre.llm.toxicity import drop_toxic, score_toxicity
@@ -34,6 +37,22 @@ def test_scores_of_odd_texts(spark, labelled):
     assert drop_toxic(odd.drop("score"), labelled[1].limit(0)).columns == ["doc_id", "text", "lang", "source"]
 
 
+def classifier_of(strengths):
+    """A classifier made up for the tests: the strongest known word of a text decides its score."""
+    embeddings = np.zeros((toxicity.BUCKETS + 1, toxicity.DIMENSIONS), np.float32)
+    for word, strength in strengths.items():
+        embeddings[toxicity.padded_words(pa.array([word]))[0][0, 0], 0] = strength
+    filters = {w: np.ones((w, toxicity.DIMENSIONS, toxicity.FILTERS), np.float32) for w in toxicity.WIDTHS}
+    return toxicity.TextClassifier(embeddings, filters, np.full(toxicity.FILTERS * len(filters), 0.1, np.float32), -2.0)
+
+
+def test_toxicity_of_a_text_ignores_the_text_behind_it():
+    model = classifier_of({"awful": 3, "calm": -1})
+    for text in ("calm", "calm words", "", "calm calm calm"):
+        alone = model.score(pa.array([text]))[0]
+        assert model.score(pa.array([text, "awful awful", text]))[[0, 2]] == pytest.approx(alone, abs=1e-6)
+
+
 def test_url_rules(spark):
     urls = {"http://A.example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
             "https://example.org/en/19": ("example.org", "/en/19", "example.org/en/1", "block"),
