@@ -25,7 +25,7 @@ def held_out(doc_id: Column) -> Column:
 
 def training_sample(docs: DataFrame, labels: DataFrame, label: str,
                     rows: int = SAMPLE_ROWS) -> DataFrame:
-    """At most ``rows`` labelled documents (text, lang, label) that are not held out.
+    """At most ``rows`` labelled documents (doc_id, text, lang, label) that are not held out.
 
     The sample is the same in every run: the smallest hashes of the ids.
     """
@@ -35,7 +35,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str,
     # bounded by ``rows``, so the texts are not shuffled to find them
     return (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
             .where(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_TEXT_BYTES)
-            .select("text", "lang", "label"))
+            .select("doc_id", "text", "lang", "label"))
 
 
 def passes(texts: int, least: int, steps: int, batch: int) -> int:

@@ -7,7 +7,8 @@ wide slide over the whole text, the strongest response of each filter counts
 (max pooling) and a logistic layer turns the responses into a score.  The model
 is trained with numpy on a bounded sample of labelled documents.  The score
 depends on the text alone; the threshold above which a document is rejected is
-calibrated for each language on a part of the sample.
+calibrated for each language on all labelled documents that the model has not
+learned from.
 """
 
 from __future__ import annotations
@@ -16,12 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcadastre.llm.labelled import held_out, passes, score_texts, training_sample
 from netcadastre.llm.rows import free_name
 from netcadastre.llm.words import ragged_ranges, word_and_stem_hashes
+from netcadastre.session import staged
 from netcadastre.sources.tables import read_table
 
 BUCKETS = 1 << 17
@@ -36,6 +39,8 @@ RATE = 0.1
 CALIBRATION_SHARE = 5
 #: Toxic and other texts that a threshold of its own needs at least.
 CALIBRATION_TEXTS = 20
+#: Steps of equal width in which scores are counted; a power of two, so that cuts between them are exact.
+SCORE_BINS = 1 << 12
 PREDICTED_FROM = 0.3
 SLICE_WORDS = 1 << 16
 
@@ -159,44 +164,63 @@ def train(rows: np.ndarray, starts: np.ndarray, labels: np.ndarray, seed: int =
     return model
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, default: float = 0.5) -> float:
+def best_threshold(bins: np.ndarray, toxic: np.ndarray, others: np.ndarray, default: float = 0.5) -> float:
     """The cut with the best F1 on the given texts; of equally good cuts, the one nearest to ``default``.
 
-    Fewer than ``CALIBRATION_TEXTS`` of either kind say too little; then it is ``default``.
+    ``toxic`` and ``others`` count the texts of each kind in the score bins
+    ``bins``.  Fewer than ``CALIBRATION_TEXTS`` of either kind say too little;
+    then it is ``default``.
     """
-    if min(labels.sum(), len(labels) - labels.sum()) < CALIBRATION_TEXTS:
+    if min(toxic.sum(), others.sum()) < CALIBRATION_TEXTS:
         return default
-    ordered = np.unique(scores)
-    cuts = np.append((ordered[1:] + ordered[:-1]) / 2, default)
-    hits = np.array([(labels[scores >= c]).sum() for c in cuts])
-    flagged = np.array([(scores >= c).sum() for c in cuts])
-    f1 = 2 * hits / (flagged + labels.sum())
+    order = np.argsort(bins)
+    ordered = bins[order]
+    cuts = np.append((ordered[1:] + ordered[:-1] + 1) // 2 / SCORE_BINS, default)
+    above = np.searchsorted(ordered, cuts * SCORE_BINS)
+    hits = np.append(np.cumsum(toxic[order][::-1])[::-1], 0)[above]
+    flagged = hits + np.append(np.cumsum(others[order][::-1])[::-1], 0)[above]
+    f1 = 2 * hits / (flagged + toxic.sum())
     best = cuts[f1 >= f1.max() - 1e-9]
     return float(best[np.abs(best - default).argmin()])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier, dict[str | None, float]]:
-    """The classifier and the threshold of every language in the sample.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier, DataFrame]:
+    """The classifier and the labels (doc_id, toxic) that its thresholds can be calibrated on.
 
-    A language with few labels of either kind gets the threshold of all languages together.
+    These are all labels that are neither held out nor learned from.  A part of
+    the sample is not learned from, so that few labels leave some as well.
     """
     sample = training_sample(docs, labels, "toxic").toArrow()
-    rows, starts = padded_words(sample.column("text"))
-    truth = np.asarray(sample.column("label").to_pylist(), np.float32)
-    calibrating = np.arange(len(truth)) % CALIBRATION_SHARE == 0
-    learning = np.flatnonzero(~calibrating)
-    lengths = np.diff(starts)[learning]
-    model = train(rows[:, ragged_ranges(starts[learning], lengths)], np.concatenate([[0], np.cumsum(lengths)]),
-                  truth[learning])
-    scores = logistic(model.pooled(rows, starts, model.responses()) @ model.weights + model.bias)
-    languages = np.array(sample.column("lang").to_pylist(), dtype=object)
-    overall = best_threshold(scores[calibrating], truth[calibrating])
-    thresholds: dict[str | None, float] = {}
-    for language in set(languages):
-        own = calibrating & np.array([x == language for x in languages])
-        thresholds[language] = best_threshold(scores[own], truth[own], overall)
-    thresholds.setdefault(None, overall)
-    return model, thresholds
+    learned = sample.filter(pa.array(np.arange(sample.num_rows) % CALIBRATION_SHARE != 0))
+    rows, starts = padded_words(learned.column("text"))
+    model = train(rows, starts, np.asarray(learned.column("label").to_pylist(), np.float32))
+    known = docs.sparkSession.createDataFrame(learned.select(["doc_id"]))
+    left = labels.where(~held_out(labels["doc_id"]) & labels["toxic"].isNotNull())
+    return model, left.join(F.broadcast(known), "doc_id", "left_anti").select("doc_id", "toxic")
+
+
+def calibrated_thresholds(scores: DataFrame, labels: DataFrame) -> dict[str | None, float]:
+    """The threshold of every language, from all texts in ``scores`` (doc_id, lang, score) that ``labels`` judge.
+
+    Languages with few labels of either kind are left out; they have that of
+    all languages together, which stands under None.
+    """
+    toxic = F.col("toxic").cast("long")
+    counts = staged(scores.join(labels, "doc_id")
+                    .groupBy("lang", F.floor(F.col("score") * SCORE_BINS).alias("bin"))
+                    .agg(F.sum(toxic).alias("toxic"), F.sum(1 - toxic).alias("others")), "toxicity-counts")
+    enough = counts.groupBy("lang").agg(F.least(F.sum("toxic"), F.sum("others")).alias("least")).where(
+        F.col("least") >= CALIBRATION_TEXTS)
+
+    def columns(table: pa.Table) -> list[np.ndarray]:
+        return [table.column(c).to_numpy() for c in ("bin", "toxic", "others")]
+
+    overall = best_threshold(*columns(
+        counts.groupBy("bin").agg(F.sum("toxic").alias("toxic"), F.sum("others").alias("others")).toArrow()))
+    own = counts.join(enough, "lang", "left_semi").toArrow()
+    return {None: overall, **{language: best_threshold(*columns(own.filter(pc.equal(own.column("lang"), language))),
+                                                       overall)
+                              for language in own.column("lang").unique().to_pylist()}}
 
 
 def language_threshold(thresholds: dict[str | None, float]) -> Column:
@@ -209,8 +233,13 @@ def language_threshold(thresholds: dict[str | None, float]) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the texts whose score reaches the threshold of their language."""
-    model, thresholds = fit_toxicity(docs, labels)
+    """``docs`` without the texts whose score reaches the threshold of their language.
+
+    Texts are scored twice, for the thresholds and to choose, as this takes less
+    than to write them with their scores.
+    """
+    model, judged = fit_toxicity(docs, labels)
+    thresholds = calibrated_thresholds(score_texts(docs, model.score, ["doc_id", "lang"]), judged)
     score = free_name(docs, "score")
     scored = score_texts(docs, model.score, docs.columns, score_col=score)
     return scored.where(F.col(score) < language_threshold(thresholds)).drop(score)
@@ -225,9 +254,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     without words.  Without usable labels every score is the share of toxic
     labels in the sample.
     """
-    model, thresholds = fit_toxicity(docs, labels)
-    threshold = language_threshold(thresholds)
-    return score_texts(docs, model.score, ["doc_id", "lang"]).select(
+    model, judged = fit_toxicity(docs, labels)
+    scores = staged(score_texts(docs, model.score, ["doc_id", "lang"]), "toxicity-scores")
+    threshold = language_threshold(calibrated_thresholds(scores, judged))
+    return scores.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= PREDICTED_FROM).cast("int").alias("predicted"),
         (F.col("score") >= threshold).alias("rejected"))

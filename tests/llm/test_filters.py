@@ -53,6 +53,19 @@ def test_toxicity_of_a_text_ignores_the_text_behind_it():
         assert model.score(pa.array([text, "awful awful", text]))[[0, 2]] == pytest.approx(alone, abs=1e-6)
 
 
+def test_a_small_language_has_its_own_toxicity_threshold(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "train", lambda *_: classifier_of({"awful": 3, "odd": 1}))
+    # made-up labels: "odd" is toxic in the small language only, which has 1 toxic text in 100
+    rows = spark.range(12_000).selectExpr(
+        "id as doc_id", "if(id % 50 = 0, 'es', 'en') as lang", "'a' as source",
+        "if(id % 50 = 0, id % 100 = 0, id % 10 = 1) as bad").selectExpr(
+        "*", "case when lang = 'es' then if(bad, 'odd', 'calm') when bad then 'awful' else 'odd' end as text")
+    labels = rows.selectExpr("doc_id", "int(bad) as toxic")
+    rejected = score_toxicity(rows.drop("bad"), labels).join(rows, "doc_id")
+    assert rejected.where("rejected != bad").count() == 0
+    assert drop_toxic(rows, labels).where("bad").count() == 0
+
+
 def test_url_rules(spark):
     urls = {"http://A.example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
             "https://example.org/en/19": ("example.org", "/en/19", "example.org/en/1", "block"),
