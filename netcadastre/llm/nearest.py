@@ -28,7 +28,7 @@ PAGE_ROWS = 512
 FAN_OUT = 16
 
 
-def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
+def build_tree(rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
     """Pages over the vectors, top page first; a page's vectors or sub-pages lie side by side."""
     rng = np.random.default_rng(0)
     order = np.arange(len(ids))
@@ -70,12 +70,12 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
             if b > a:
                 waiting.append(add(a, b, seeds[seed], pivots[page]))
         last[page] = len(pivots)
-    return {"ids": ids[order], "vectors": vectors[order], "norms": norms[order], "to_pivot": to_pivot,
-            "pivots": np.array(pivots), "radius": np.array(radius), "norm": np.array(norm),
+    return {"rows": rows[order], "ids": ids[order], "vectors": vectors[order], "norms": norms[order],
+            "to_pivot": to_pivot, "pivots": np.array(pivots), "radius": np.array(radius), "norm": np.array(norm),
             "to_parent": np.array(to_parent), "first": np.array(first), "last": np.array(last), "leaf": np.array(leaf)}
 
 
-def search_tree(tree: dict[str, np.ndarray], query_id: int, query: np.ndarray,
+def search_tree(tree: dict[str, np.ndarray], query_row: int, query: np.ndarray,
                 count: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and inner products of the ``count`` best vectors other than the query's own row."""
     own = float(query @ query)
@@ -94,7 +94,7 @@ def search_tree(tree: dict[str, np.ndarray], query_id: int, query: np.ndarray,
         low, high = tree["first"][page], tree["last"][page]
         if tree["leaf"][page]:
             hopeful = ceiling(tree["norms"][low:high], np.abs(away - tree["to_pivot"][low:high])) >= least
-            rows = np.flatnonzero(hopeful & (tree["ids"][low:high] != query_id)) + low
+            rows = np.flatnonzero(hopeful & (tree["rows"][low:high] != query_row)) + low
             products = tree["vectors"][rows] @ query
             better = products >= least
             if not better.any():
@@ -122,7 +122,7 @@ def _pack(**arrays: np.ndarray) -> bytes:
 
 
 def _packed_blocks(rows: DataFrame, size: int, pack) -> DataFrame:
-    """Rows (vec_id, whole) in blocks of at most ``size``, each packed into one binary value."""
+    """Rows (row, vec_id, whole) in blocks of at most ``size``, each packed into one binary value."""
 
     def run(batches):
         waiting: list[pa.RecordBatch] = []
@@ -131,7 +131,7 @@ def _packed_blocks(rows: DataFrame, size: int, pack) -> DataFrame:
             table = pa.Table.from_batches(waiting).combine_chunks()
             whole = table.column("whole").combine_chunks()
             vectors = whole.flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
-            value = pack(table.column("vec_id").to_numpy(), vectors)
+            value = pack(table.column("row").to_numpy(), table.column("vec_id").to_numpy(), vectors)
             return pa.RecordBatch.from_arrays([pa.array([value], pa.binary())], ["block"])
 
         for batch in batches:
@@ -145,32 +145,38 @@ def _packed_blocks(rows: DataFrame, size: int, pack) -> DataFrame:
         if waiting:
             yield packed()
 
-    return rows.select("vec_id", "whole").mapInArrow(run, "block binary")
+    return rows.select("row", "vec_id", "whole").mapInArrow(run, "block binary")
 
 
 def whole_vectors(embeddings: DataFrame, vector_col: str = "embedding") -> DataFrame:
-    """vec_id and ``whole``, the components as floor(1024 x); vectors with unusable components are left out."""
+    """row, vec_id and ``whole``, the components as floor(1024 x); vectors with unusable components are left out.
+
+    ``row`` is a number that tells rows apart also where a vec_id is repeated.
+    The table is written once, so that selections from it keep the numbers.
+    """
     finite = F.forall(vector_col, lambda x: F.coalesce(
         ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False)))
     usable = embeddings.where(F.col("vec_id").isNotNull() & F.col(vector_col).isNotNull()
                               & (F.size(vector_col) > 0) & finite)
-    return usable.select("vec_id", F.transform(
-        vector_col, lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("whole"))
+    return staged(usable.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.transform(
+        vector_col, lambda x: F.floor(x.cast("double") * SCALE).cast("double")).alias("whole")), "whole-vectors")
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the highest inner products for every query, other than its own row.
 
-    Both tables have vec_id and whole (whole numbers as doubles, all of one
-    length; products are exact up to 2**53).  Ties go to the smaller vec_id.
+    Both tables have row (a query has the number of its own row among the
+    vectors), vec_id and whole (whole numbers as doubles, all of one length;
+    products are exact up to 2**53).  Ties go to the smaller vec_id.  Rows with
+    the same vec_id are queries and candidates of their own.
     Queries and vectors meet in blocks: every block of queries is searched for
     in every tree.  Returns query_id, rank (from 1), vec_id and score.
     """
-    trees = staged(_packed_blocks(vectors, TREE_ROWS, lambda ids, v: _pack(**build_tree(ids, v)))
+    trees = staged(_packed_blocks(vectors, TREE_ROWS, lambda rows, ids, v: _pack(**build_tree(rows, ids, v)))
                    .select(F.col("block").alias("tree"), F.monotonically_increasing_id().alias("tree_no")),
                    "vector-trees")
     blocks = staged(_packed_blocks(queries.repartition(1 + queries.count() // QUERY_ROWS), QUERY_ROWS,
-                                   lambda ids, v: _pack(ids=ids, vectors=v))
+                                   lambda rows, ids, v: _pack(rows=rows, ids=ids, vectors=v))
                     .select("block", F.monotonically_increasing_id().alias("block_no")), "query-blocks")
     numbers = blocks.agg(F.collect_list("block_no")).first()[0]
     searches = max(1, trees.count() * len(numbers))
@@ -180,18 +186,19 @@ def top_matches(vectors: DataFrame, queries: DataFrame, count: int = 10) -> Data
             for packed_tree, packed_block in zip(batch.column("tree"), batch.column("block"), strict=True):
                 tree = dict(np.load(io.BytesIO(packed_tree.as_py())))
                 block = np.load(io.BytesIO(packed_block.as_py()))
-                found = [(int(i), *search_tree(tree, i, q, count))
-                         for i, q in zip(block["ids"], block["vectors"], strict=True)]
+                found = [search_tree(tree, r, q, count) for r, q in zip(block["rows"], block["vectors"], strict=True)]
+                matches = [len(ids) for ids, _ in found]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64)),
-                     pa.array(np.concatenate([f[1] for f in found]).astype(np.int64)),
-                     pa.array(np.concatenate([f[2] for f in found]).astype(np.int64))],
-                    ["query_id", "vec_id", "score"])
+                    [pa.array(np.repeat(block["rows"], matches).astype(np.int64)),
+                     pa.array(np.repeat(block["ids"], matches).astype(np.int64)),
+                     pa.array(np.concatenate([ids for ids, _ in found]).astype(np.int64)),
+                     pa.array(np.concatenate([products for _, products in found]).astype(np.int64))],
+                    ["query_row", "query_id", "vec_id", "score"])
 
     found = (trees.withColumn("block_no", F.explode(F.array(*[F.lit(n) for n in numbers]).cast("array<long>")))
              .join(blocks, "block_no").repartition(searches, "tree_no", "block_no").select("tree", "block")
-             .mapInArrow(search, "query_id long, vec_id long, score long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
+             .mapInArrow(search, "query_row long, query_id long, vec_id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.col("score").desc(), "vec_id"))
     return (found.withColumn("rank", rank).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 

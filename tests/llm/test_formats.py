@@ -95,3 +95,10 @@ def test_vector_search_equals_brute_force(spark):
         want |= {(q, k + 1, int(i), int(scores[i])) for k, i in enumerate(best)}
     assert got == want
     assert top_matches(whole.limit(0), whole.limit(0)).count() == 0
+
+
+def test_every_row_of_a_repeated_vector_id_has_its_own_matches(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), *((i, [i / 8, 1 - i / 8]) for i in range(1, 8))]
+    whole = whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    got = sorted(tuple(r)[1:3] for r in top_matches(whole, whole.where("vec_id = 0"), 8).collect())
+    assert got == sorted([*enumerate([7, 6, 5, 4, 3, 2, 1, 0], 1), *enumerate([1, 2, 3, 4, 5, 6, 7, 0], 1)])
