@@ -22,7 +22,7 @@ from netcadastre.session import staged
 from netcadastre.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-FAN_IN = 64
+FAN_IN = 4
 
 
 def without_white_space(text: Column) -> Column:

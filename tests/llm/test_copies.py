@@ -43,6 +43,8 @@ def test_exact_copies(spark, texts):
     marks = digests(_table(spark, texts)).cache()
     merged = [{tuple(r) for r in merge_runs(marks, 5, fan_in=f).select("best.doc_id", "copies").collect()} for f in (2, 64)]
     assert merged[0] == merged[1] and len(merged[0]) == len(groups)
+    rounds = merge_runs(marks, 16)._jdf.queryExecution().analyzed().toString().count("Aggregate")
+    assert rounds == 2
 
 
 def test_repeated_rows_leave_one(spark):
