@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_left, insort
+from itertools import count as count_from
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ END_OF_DOCUMENT = 0
 GROUP_PIECES = 8192
 #: A sequence with at least this share of free places is opened when its group has a gap.
 LOOSE_SHARE = 1 / 64
-MAX_EXCHANGES = 4
 PIECE_COLUMNS = "doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
 PLACED_COLUMNS = "row long, slot long, offset long, free long, gap boolean"
 
@@ -117,7 +117,7 @@ def _pack_groups(items: DataFrame, groups: int, seed: int, capacity: int) -> Dat
         slots, offsets, free = best_fit(lengths, capacity)
         gap = len(free) > fewest_sequences(lengths, capacity)
         group = table.column("dealt")[0].as_py()
-        return pa.table({"row": table.column("row"), "slot": (((seed << 31) + group) << 24) + slots,
+        return pa.table({"row": table.column("row"), "slot": (((seed << 27) + group) << 16) + slots,
                          "offset": offsets, "free": free[slots], "gap": np.full(len(slots), gap)})
 
     dealt = items.select("row", "length", F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(groups)).alias("dealt"))
@@ -133,7 +133,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     count = items.count()
     groups = max(1, -(-count // GROUP_PIECES))
     placed = staged(_pack_groups(items, groups, 0, capacity), "packed-pieces")
-    for exchange in range(1, MAX_EXCHANGES + 1):
+    for exchange in count_from(1):
         loose = F.col("gap") & (F.col("free") >= int(capacity * LOOSE_SHARE))
         opened = placed.where(loose)
         before = opened.agg(F.count_distinct("slot").alias("slots"), F.count("*").alias("pieces")).first()

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from netcadastre.llm import packing
 from netcadastre.llm.chat import as_messages, format_branches, learned_text, read_back
 from netcadastre.llm.nearest import top_matches, whole_vectors
 from netcadastre.llm.packing import best_fit, fewest_sequences, pack_documents
@@ -73,6 +74,15 @@ def test_packing_round_trip(spark, tokenizer_path):
     assert pack_documents(docs.limit(0), tokenizer_path).count() == 0
 
 
+def test_exchanges_go_on_while_they_save_sequences(spark, monkeypatch):
+    # made-up packings: each of the first eight exchanges saves one sequence
+    monkeypatch.setattr(packing, "GROUP_PIECES", 1)
+    monkeypatch.setattr(packing, "_pack_groups", lambda items, groups, seed, capacity: items.selectExpr(
+        "row", f"row % {20 - min(seed, 8)} as slot", "0L as offset", "10L as free", "true as gap"))
+    pieces = spark.range(40).selectExpr("id as row", "5L as length")
+    assert packing.place_pieces(pieces, 20).select("slot").distinct().count() == 12
+
+
 def test_lower_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(1)
     for _ in range(200):
