@@ -129,13 +129,18 @@ def as_messages(conversations: DataFrame) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format every conversation and summarise what is read back from the formatted text."""
-    messages = staged(as_messages(conversations.where("conv_id is not null")), "chat-messages")
+    """Format every conversation and summarise what is read back from the formatted text.
+
+    Turns without conv_id form one conversation.
+    """
+    # joins find a null again only inside a struct
+    messages = staged(as_messages(conversations).withColumn("tree", F.struct(F.col("tree").alias("conv_id"))),
+                      "chat-messages")
     texts = (format_branches(messages)
              .withColumn("turns", read_back(F.col("formatted")))
              .withColumn("learned", learned_text(F.col("formatted"), F.col("loss_spans"))))
     spoken = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return texts.select(
-        F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        "tree.conv_id", F.size("turns").cast("long").alias("n_turns"),
         F.sha2(spoken, 256).alias("turns_sha256"), F.length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))

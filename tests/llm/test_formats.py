@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from netcadastre.llm import packing
-from netcadastre.llm.chat import as_messages, format_branches, learned_text, read_back
+from netcadastre.llm.chat import as_messages, conversation_digests, format_branches, learned_text, read_back
 from netcadastre.llm.nearest import top_matches, whole_vectors
 from netcadastre.llm.packing import best_fit, fewest_sequences, pack_documents
 from netcadastre.llm.tokens import PieceEncoder
@@ -33,6 +33,14 @@ def test_chat_round_trip(spark):
     assert [tuple(t) for t in out[2]["turns"]] == [("", "</turn>")] and out[2]["learned"] == ""
 
 
+def test_turns_without_conversation_id_are_formatted(spark):
+    # made-up turns
+    rows = [(c, i, r, "hello") for c in (None, 5) for i, r in enumerate(["user", "assistant", "user"])]
+    out = conversation_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r["conv_id"] for r in out} == {None, 5} and len(out) == 2
+    assert out[0][1:] == out[1][1:] and out[0]["n_turns"] == 3
+
+
 def test_best_branch_of_a_reply_tree(spark):
     rows = [(1, 1, None, 0.0), (1, 2, 1, 0.1), (1, 3, 1, 0.9), (1, 4, 3, 0.2), (1, 5, 3, 0.8), (1, 8, 9, 5.0), (1, 9, 8, 5.0)]
     tree = spark.createDataFrame([(*r, "user", str(r[1])) for r in rows],
