@@ -90,11 +90,8 @@ WITH RECURSIVE walk(node, root, depth, path) AS (
     ON s.cubic_parent_switch_id = w.node
   WHERE NOT list_contains(w.path, s.cubic_switch_id)),
 best AS (SELECT node, min(struct_pack(depth := depth, unknown := root IS NULL, root := root)) AS b FROM walk GROUP BY node),
-rows AS (SELECT r.*, 
-   least(CASE WHEN r.cubic_parent_switch_role = 'agr' THEN struct_pack(depth := 1, unknown := r.cubic_parent_switch_id IS NULL, root := r.cubic_parent_switch_id) END,
-         CASE WHEN p.node IS NOT NULL THEN struct_pack(depth := p.b.depth + 1, unknown := p.b.root IS NULL, root := p.b.root) END) AS pick
-   FROM switch_register r LEFT JOIN best p ON r.cubic_parent_switch_id = p.node)
-SELECT {_cols({'cubic_switch_agr_id': "CASE WHEN cubic_switch_id IS NULL THEN (CASE WHEN EXISTS (SELECT 1 FROM switch_register WHERE cubic_parent_switch_role = 'agr') THEN cubic_switch_agr_id END) ELSE pick.root END"})}
+rows AS (SELECT r.*, p.b.root AS found FROM switch_register r LEFT JOIN best p ON r.cubic_switch_id = p.node)
+SELECT {_cols({'cubic_switch_agr_id': "CASE WHEN cubic_switch_id IS NOT NULL THEN found WHEN EXISTS (SELECT 1 FROM walk) THEN cubic_switch_agr_id END"})}
 FROM rows
 """
 
