@@ -27,7 +27,8 @@ VERSION_PATTERN = re.compile(r"^v(\d{8})$")
 COMMIT_MARKER = "_PUBLISHED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -35,7 +36,7 @@ def _fs(spark: SparkSession, path: str):
 
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
     """(version number, committed?) of every version folder of a table."""
-    fs, jpath = _fs(spark, table_dir)
+    fs, jpath = file_system(spark, table_dir)
     if not fs.exists(jpath):
         return []
     found = []
@@ -72,7 +73,7 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
 
 def switch_readers(spark: SparkSession, path: str) -> None:
     """Make a written version the current one."""
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(jpath, COMMIT_MARKER), False).close()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from netcadastre.functions.transliteration import romanize
 from netcadastre.schemas import SWITCH_SNAPSHOT_COLUMNS
+from netcadastre.sources.city_exports import load_city_switches
 from netcadastre.sources.publish import publish, read_published
 from netcadastre.sources.reports import export_report_csv, read_lines, row_text, rows_as_records
 from netcadastre.sources.snapshots import read_duct_snapshot, read_switch_snapshot
@@ -146,3 +147,35 @@ def test_tables_published_together_stay_old_when_one_fails(spark, tmp_path):
     with pytest.raises(Exception):
         publish_tables({"a": new, "b": broken}, root)
     assert [read_published(spark, root, t).first()["v"] for t in ("a", "b")] == [1, 1]
+
+
+@pytest.mark.parametrize("read", [lambda df: df.count(), lambda df: df.select("pit_id_1").collect()])
+def test_duct_file_with_a_short_and_a_long_line_fails_whichever_columns_are_read(spark, tmp_path, read):
+    # made-up lines with two and with four fields
+    (tmp_path / "ducts.csv").write_text("a;b;c\n1;2;x\n3;4\n1;2;3;4\n", encoding="cp1251")
+    with pytest.raises(Exception, match="ducts.csv"):
+        read(read_duct_snapshot(spark, str(tmp_path / "ducts.csv")))
+
+
+def city_file(base, city, lines):
+    path = base / "csv" / "cubic" / "_switches" / f"{city}_switches.csv"
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([",".join(SWITCH_SNAPSHOT_COLUMNS), *lines]) + "\n", encoding="utf-8")
+
+
+def test_city_exports_are_found_by_the_path_rule(spark, tmp_path):
+    line = ",".join(["7"] + ["x"] * 34)
+    city_file(tmp_path, "kyiv", [line, line])
+    city_file(tmp_path, "біла церква", [line])
+    (tmp_path / "csv" / "cubic" / "_switches" / "notes.txt").write_text("x")
+    rows, unmatched = load_city_switches(spark, str(tmp_path))
+    assert sorted(r["file_city"] for r in rows.collect()) == ["kyiv", "kyiv", "біла церква"]
+    assert [r["file_name"] for r in unmatched.collect()] == ["notes.txt"]
+
+
+@pytest.mark.parametrize("fields", [["7"] * 34, ["7"] * 36, ["7"] * 34 + ["x" * 101]])
+def test_a_bad_record_fails_all_city_exports_and_names_the_file(spark, tmp_path, fields):
+    city_file(tmp_path, "good", [",".join(["1"] * 35)])
+    city_file(tmp_path, "bad", [",".join(fields)])
+    with pytest.raises(Exception, match="bad_switches.csv"):
+        load_city_switches(spark, str(tmp_path))[0].count()
