@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netcadastre.llm.words import power_tables, text_blocks, word_hashes
+from netcadastre.session import staged
 
 LEAST_WORDS, LEAST_PERIODS = 24, 3
 #: Shortest period of the second scale.  The first one has all periods below it.
@@ -171,7 +172,8 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     stays only if no run has it behind its first period.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    runs = stitched_runs(docs.select("text", *text_key()).mapInArrow(_pieces, PIECES))
+    # written first: Spark then knows that they are few, and can split the texts if not
+    runs = staged(stitched_runs(docs.select("text", *text_key()).mapInArrow(_pieces, PIECES)), "text-runs")
     keyed = docs.select("doc_id", "text", *text_key()).join(runs, ["text_a", "text_b"], "left")
     none = F.array().cast("array<struct<start:bigint,period:bigint,length:bigint>>")
     words = words_of(F.col("text"))
