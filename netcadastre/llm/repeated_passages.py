@@ -5,7 +5,8 @@ so a count-min sketch sorts them out first.  Every partition counts its windows
 in sketch cells; the partial sketches are merged by ranges of cells, and what
 is broadcast is one bit per cell: counted at least twice.  The sketch can only
 overestimate, so a window left out by it is certainly unique.  The second pass
-groups the remaining windows exactly and finds the smallest document of each.
+groups the remaining windows exactly, by 96 bits of two independent hashes, and
+finds the smallest document of each.
 
 Within a block of texts only the first document of a window is unsettled; its
 other occurrences are known to repeat at once.  A passage found in a third of
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcadastre.llm.words import text_blocks, window_hashes, window_starts, word_hashes
+from netcadastre.llm.words import text_blocks, window_checks, window_hashes, window_starts, word_hashes
 from netcadastre.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -53,12 +54,15 @@ def sketch_cells(windows: np.ndarray, bits: int) -> list[np.ndarray]:
     return [(windows >> high).astype(np.uint32), ((windows * np.uint64(0x9E3779B97F4A7C15)) >> high).astype(np.uint32)]
 
 
-def _windows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and first word of every window of a text column."""
-    words, bounds = word_hashes(column)
-    starts = window_starts(bounds, WINDOW_WORDS)
-    texts = np.searchsorted(bounds, starts, side="right") - 1
-    return window_hashes(words, WINDOW_WORDS)[starts], texts, starts - bounds[texts]
+def later_occurrences(windows: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the same window, by both hashes, is also there with a smaller id."""
+    order = np.lexsort((ids, checks, windows))
+    windows, checks, ids = windows[order], checks[order], ids[order]
+    first = np.ones(len(windows), bool)
+    first[1:] = (windows[1:] != windows[:-1]) | (checks[1:] != checks[:-1])
+    later = np.zeros(len(windows), bool)
+    later[order] = ids > ids[np.flatnonzero(first)][np.cumsum(first) - 1]
+    return later
 
 
 def _repeated_cells(docs: DataFrame, bits: int) -> np.ndarray:
@@ -85,7 +89,8 @@ def _repeated_cells(docs: DataFrame, bits: int) -> np.ndarray:
                                               ["part", "cells"])
 
         for block in text_blocks(batches, "text"):
-            found = _windows(block.column("text"))[0]
+            words, bounds = word_hashes(block.column("text"))
+            found = window_hashes(words, WINDOW_WORDS)[window_starts(bounds, WINDOW_WORDS)]
             if len(found):
                 waiting.append(found)
             if sum(map(len, waiting)) >= BLOCK_WINDOWS:
@@ -115,28 +120,37 @@ def _repeated_cells(docs: DataFrame, bits: int) -> np.ndarray:
     return bits_of.reshape(SKETCH_ROWS, width // 8)
 
 
-ENTRY_COLUMNS = "shard int, block long, settled boolean, windows binary, ids binary, tags binary, places binary"
+ENTRY_BINARIES = ["windows", "checks", "firsts", "ids", "tags", "places"]
+ENTRY_COLUMNS = "shard int, block long, settled boolean, " + ", ".join(f"{name} binary" for name in ENTRY_BINARIES)
+ENTRY_SCHEMA = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("settled", pa.bool_()),
+                          *((name, pa.binary()) for name in ENTRY_BINARIES)])
 
 
-def _entries(shard, block, settled, windows, ids, tags, places) -> pa.RecordBatch:
+def _entries(shard, block, settled, windows, checks, ids, tags, places) -> pa.RecordBatch:
+    """Places of one block in one row; id and tag are held once for neighbouring places of a document."""
+    firsts = np.ones(len(ids), bool)
+    firsts[1:] = (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])
     return pa.RecordBatch.from_pylist([{
         "shard": int(shard), "block": int(block), "settled": settled, "windows": windows.tobytes(),
-        "ids": pack_numbers(np.diff(ids, prepend=np.int64(0))), "tags": pack_numbers(tags),
-        "places": pack_numbers(places)}], pa.schema([
-            ("shard", pa.int32()), ("block", pa.int64()), ("settled", pa.bool_()), ("windows", pa.binary()),
-            ("ids", pa.binary()), ("tags", pa.binary()), ("places", pa.binary())]))
+        "checks": checks.tobytes(), "firsts": np.packbits(firsts).tobytes(),
+        "ids": pack_numbers(np.diff(ids[firsts], prepend=np.int64(0))), "tags": tags[firsts].tobytes(),
+        "places": pack_numbers(places)}], ENTRY_SCHEMA)
 
 
-def _read_entries(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    value = {name: batch.column(name)[at].as_py() for name in ("windows", "ids", "tags", "places")}
-    return (np.frombuffer(value["windows"], np.uint64), np.cumsum(unpack_numbers(value["ids"], np.int64)),
-            unpack_numbers(value["tags"], np.uint16), unpack_numbers(value["places"], np.uint32))
+def _read_entries(batch: pa.RecordBatch, at: int) -> tuple[np.ndarray, ...]:
+    """Windows, checks, ids, tags and places of a row made by ``_entries``."""
+    value = {name: batch.column(name)[at].as_py() for name in ENTRY_BINARIES}
+    places = unpack_numbers(value["places"], np.uint32)
+    document = np.cumsum(np.unpackbits(np.frombuffer(value["firsts"], np.uint8), count=len(places)), dtype=np.int64) - 1
+    return (np.frombuffer(value["windows"], np.uint64), np.frombuffer(value["checks"], np.uint32),
+            np.cumsum(unpack_numbers(value["ids"], np.int64))[document],
+            np.frombuffer(value["tags"], np.int64)[document], places)
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
     """Where windows start that also start in a document with a smaller id.
 
-    ``docs`` has id (long), tag (int, tells rows with the same id apart) and
+    ``docs`` has id (long), tag (long, tells rows with the same id apart) and
     text.  Returns id, tag and places, the packed word numbers, one row per
     document with any.
     """
@@ -152,27 +166,23 @@ def repeated_places(docs: DataFrame) -> DataFrame:
         block = None
 
         def settled_and_open():
-            windows, ids, tags, places = map(np.concatenate, zip(*waiting, strict=True))
-            order = np.lexsort((ids, windows))
-            windows, ids = windows[order], ids[order]
-            first = np.ones(len(windows), bool)
-            first[1:] = windows[1:] != windows[:-1]
-            smallest = ids[np.flatnonzero(first)][np.cumsum(first) - 1]
-            later = np.zeros(len(windows), bool)
-            later[order] = ids > smallest
-            windows, ids, tags, places = map(np.concatenate, zip(*waiting, strict=True))
+            windows, checks, ids, tags, places = map(np.concatenate, zip(*waiting, strict=True))
+            later = later_occurrences(windows, checks, ids)
             if later.any():
-                yield _entries(block % shards, block, True, windows[:0], ids[later], tags[later], places[later])
+                yield _entries(block % shards, block, True, windows[:0], checks[:0], ids[later], tags[later],
+                               places[later])
             rest = np.flatnonzero(~later)
             shard = (windows[rest] % np.uint64(shards)).astype(np.int64)
             rest = rest[np.argsort(shard, kind="stable")]
             edges = np.searchsorted(np.sort(shard), np.arange(shards + 1))
             for number in np.flatnonzero(np.diff(edges)):
                 own = rest[edges[number]:edges[number + 1]]
-                yield _entries(number, block, False, windows[own], ids[own], tags[own], places[own])
+                yield _entries(number, block, False, windows[own], checks[own], ids[own], tags[own], places[own])
 
         for texts in text_blocks(batches, "text"):
-            windows, owner, places = _windows(texts.column("text"))
+            words, bounds = word_hashes(texts.column("text"))
+            starts = window_starts(bounds, WINDOW_WORDS)
+            windows = window_hashes(words, WINDOW_WORDS)[starts]
             cells = sketch_cells(windows, bits)
             likely = np.ones(len(windows), bool)
             for row, at in zip(repeated.value, cells, strict=True):
@@ -181,11 +191,13 @@ def repeated_places(docs: DataFrame) -> DataFrame:
             if len(likely) == 0:
                 continue
             ids = texts.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
-            tags = texts.column("tag").to_numpy(zero_copy_only=False).astype(np.uint16)
-            owner = owner[likely]
+            tags = texts.column("tag").to_numpy(zero_copy_only=False).astype(np.int64)
+            windows, starts = windows[likely], starts[likely]
+            owner = np.searchsorted(bounds, starts, side="right") - 1
             if block is None:
-                block = int(windows[likely[0]] >> np.uint64(2)) ^ int(ids[0]) & 0xFFFFFFFF
-            waiting.append((windows[likely], ids[owner], tags[owner], places[likely].astype(np.uint32)))
+                block = int(windows[0] >> np.uint64(2)) ^ int(ids[0]) & 0xFFFFFFFF
+            waiting.append((windows, window_checks(words, starts, WINDOW_WORDS), ids[owner], tags[owner],
+                            (starts - bounds[owner]).astype(np.uint32)))
             if sum(len(w[0]) for w in waiting) >= BLOCK_WINDOWS:
                 yield from settled_and_open()
                 waiting.clear()
@@ -204,37 +216,31 @@ def repeated_places(docs: DataFrame) -> DataFrame:
                     rows.append((block, _read_entries(batch, at)))
         if not rows:
             return
-        windows = np.concatenate([r[1][0] for r in rows])
-        ids = np.concatenate([r[1][1] for r in rows])
-        order = np.lexsort((ids, windows))
-        first = np.ones(len(windows), bool)
-        first[1:] = windows[order][1:] != windows[order][:-1]
-        later = np.zeros(len(windows), bool)
-        later[order] = ids[order] > ids[order][np.flatnonzero(first)][np.cumsum(first) - 1]
+        later = later_occurrences(*(np.concatenate([r[1][column] for r in rows]) for column in range(3)))
         low = 0
-        for block, (own, own_ids, tags, places) in rows:
+        for block, (own, checks, ids, tags, places) in rows:
             kept = later[low:low + len(own)]
             low += len(own)
             if kept.any():
-                yield _entries(0, block, True, own[:0], own_ids[kept], tags[kept], places[kept])
+                yield _entries(0, block, True, own[:0], checks[:0], ids[kept], tags[kept], places[kept])
 
     def by_document(batches):
         blocks: dict[int, list[tuple[np.ndarray, ...]]] = {}
         for batch in batches:
             for at, block in enumerate(batch.column("block").to_pylist()):
-                blocks.setdefault(block, []).append(_read_entries(batch, at)[1:])
+                blocks.setdefault(block, []).append(_read_entries(batch, at)[2:])
         for entries in blocks.values():
             ids, tags, places = map(np.concatenate, zip(*entries, strict=True))
             order = np.lexsort((places, tags, ids))
             ids, tags, places = ids[order], tags[order], places[order]
             edges = np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (tags[1:] != tags[:-1])]))
             packed = [pack_numbers(np.diff(p, prepend=np.uint32(0))) for p in np.split(places, edges[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[edges]), pa.array(tags[edges].astype(np.int32)),
+            yield pa.RecordBatch.from_arrays([pa.array(ids[edges]), pa.array(tags[edges]),
                                               pa.array(packed, pa.binary())], ["id", "tag", "places"])
 
     return (docs.mapInArrow(candidates, ENTRY_COLUMNS).repartition(shards, "shard")
             .mapInArrow(settle, ENTRY_COLUMNS).repartition("block")
-            .mapInArrow(by_document, "id long, tag int, places binary"))
+            .mapInArrow(by_document, "id long, tag long, places binary"))
 
 
 def _drop_places(batches):
@@ -270,7 +276,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id count as last; rows with the same id do not remove words of one another.
     """
     marked = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
-                         F.pmod(F.xxhash64("text"), F.lit(1 << 16)).cast("int").alias("tag"))
+                         F.xxhash64("text").alias("tag"))
     places = (repeated_places(marked.select("id", "tag", "text"))
               .groupBy("id", "tag").agg(F.collect_list("places").alias("places")))
     # the places grow with the collection: always merged, never broadcast

@@ -17,6 +17,7 @@ import pyarrow as pa
 SLICE_BYTES = 1 << 19
 BLOCK_BYTES = 8 << 20
 
+_CHECK_SEED = np.uint64(0xD1B54A32D192ED03)
 _rng = np.random.default_rng(20240229)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -176,6 +177,16 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mix(hashes)
 
 
+def window_checks(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A second, independent hash (32 bits) of the windows that begin at the given words."""
+    words = mix(words ^ _CHECK_SEED)
+    hashes = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        hashes *= _BASE
+        hashes += words[starts + step]
+    return (mix(hashes) >> np.uint64(32)).astype(np.uint32)
+
+
 def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     """Word positions at which a window lies within one text."""
     lengths = np.maximum(np.diff(bounds) - width + 1, 0)

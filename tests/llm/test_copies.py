@@ -3,13 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from netcadastre.llm import near_dedup
 from netcadastre.llm.components import connected_components
 from netcadastre.llm.exact_dedup import digests, drop_copies, mark_copies, merge_runs
 from netcadastre.llm.near_dedup import drop_near_duplicates, near_duplicates
-from netcadastre.llm.repeated_passages import remove_repeats
+from netcadastre.llm.repeated_passages import later_occurrences, remove_repeats
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -88,6 +89,21 @@ def test_repeated_passages(spark, texts):
     assert remove_repeats(_table(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_passages_with_missing_and_repeated_ids(spark):
+    shared = " ".join(f"s{i}" for i in range(20))
+    rows = [(None, f"{shared} " + " ".join(f"n{i}x{k}" for k in range(i % 40))) for i in range(3000)]
+    rows += [(4, f"{shared} four"), (4, f"other {shared}"), (9, f"{shared} nine"), (9, "nine " * 12)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(6)).collect()
+    want = [(i, len(t.split()), 0 if i == 4 or shared not in t else 20) for i, t in rows]
+    assert sorted(tuple(r)[:3] for r in got if r[0]) == sorted(w for w in want if w[0])
+    assert sorted(tuple(r)[1:3] for r in got if not r[0]) == sorted(w[1:] for w in want if not w[0])
+
+
+def test_windows_with_one_equal_hash_are_told_apart():
+    windows, checks = np.array([5, 5, 5, 7], np.uint64), np.array([1, 2, 1, 1], np.uint32)
+    assert later_occurrences(windows, checks, np.array([3, 9, 4, 8])).tolist() == [False, False, True, False]
+
+
 def test_components_of_a_chain_a_circle_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (None, 1), (200, 200)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
