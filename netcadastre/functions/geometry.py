@@ -143,6 +143,25 @@ def near_any_edge(polygon: Column, p: Column, radius: float) -> Column:
     return F.coalesce(F.exists(polygon, lambda ring: _edge_exists(ring, near)), F.lit(False))
 
 
+def squared_distance(polygon: Column, p: Column) -> Column:
+    """Squared distance from ``p`` to ``polygon``: 0 inside, else to the closest edge of any ring.
+
+    A hole is outside.  Null for a polygon without edges.  Squares of distances
+    between integer coordinates compare exactly, so ties stay ties.
+    """
+    def to_edge(a, b):
+        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
+        ax, ay = p["x"] - a["x"], p["y"] - a["y"]
+        bx, by = p["x"] - b["x"], p["y"] - b["y"]
+        along, length2, cross = ax * dx + ay * dy, dx * dx + dy * dy, dx * ay - dy * ax
+        return (F.when(along <= 0, ax * ax + ay * ay)
+                .when(along >= length2, bx * bx + by * by)
+                .otherwise(cross * cross / length2))
+
+    to_rings = F.array_min(F.transform(polygon, lambda ring: F.array_min(ring_edges(ring, to_edge))))
+    return F.when(contains(polygon, p), F.lit(0.0)).otherwise(to_rings)
+
+
 def within_buffer(polygon: Column, p: Column, radius: float) -> Column:
     """Inside the polygon or nearer than ``radius`` to its outline."""
     return contains(polygon, p) | near_any_edge(polygon, p, radius)
