@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +28,10 @@ DEFAULT_CONF = {
 }
 
 
+#: Tables written by ``staged`` in the innermost block of this thread that drops them.
+_intermediates: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("intermediates", default=None)
+
+
 def build_session(master: str | None = None, app_name: str = "netcadastre",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Return a session with the library's defaults applied on top of the cluster's."""
@@ -67,13 +74,43 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for it."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to a fresh folder of the shared checkpoint folder and read back.
 
     Used before a table is joined with itself: both sides then read the
     written rows instead of evaluating the upstream joins twice, and the
     lineage is cut, so a lost executor recomputes from the written table.
+    Within ``dropping_intermediates`` the folder is removed at the block's end.
     """
     path = scratch_path(df.sparkSession, purpose)
+    written = _intermediates.get()
+    if written is not None:
+        written.append((df.sparkSession, path))
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def dropping_intermediates() -> Iterator[None]:
+    """Remove every table that ``staged`` writes within the block, once the block ends.
+
+    For jobs that write their result inside the block: a result still to be
+    computed would miss its inputs afterwards.  Threads started within the
+    block need a block of their own.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    outer = _intermediates.set(written)
+    try:
+        yield
+    finally:
+        _intermediates.reset(outer)
+        for spark, path in written:
+            fs, folder = file_system(spark, path)
+            fs.delete(folder, True)

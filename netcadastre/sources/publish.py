@@ -21,19 +21,12 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netcadastre.session import scratch_path
+from netcadastre.session import file_system, scratch_path
 
 VERSION_PATTERN = re.compile(r"^v(\d{8})$")
 COMMIT_MARKER = "_PUBLISHED"
 
 
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path for it."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def _versions(spark: SparkSession, table_dir: str) -> list[tuple[int, bool]]:
     """(version number, committed?) of every version folder of a table."""
     fs, jpath = file_system(spark, table_dir)
