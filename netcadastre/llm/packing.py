@@ -31,44 +31,48 @@ END_OF_DOCUMENT = 0
 GROUP_PIECES = 8192
 #: A sequence with at least this share of free places is opened when its group has a gap.
 LOOSE_SHARE = 1 / 64
-PIECE_COLUMNS = "doc_id {id_type}, piece int, start long, length long, ids_crc32 long"
+PIECE_COLUMNS = "doc_id {id_type}, copy long, piece int, start long, length long, ids_crc32 long"
 PLACED_COLUMNS = "row long, slot long, offset long, free long, gap boolean"
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of every document: doc_id, piece, start, length and the checksum of its ids.
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
+                 with_ids: bool = False) -> DataFrame:
+    """The pieces of every document: doc_id, copy, piece, start, length and the checksum of its ids.
 
     Only documents longer than ``capacity`` are cut; their first piece takes
     what the full pieces leave.  Null texts count as empty and consist of the
-    end mark.
+    end mark.  ``copy`` is the same for all pieces of a row and differs between
+    rows.  ``with_ids`` adds the ids themselves.
     """
 
     def cut(batches):
         encoder = shared_encoder(tokenizer_path)
-        end = np.array([END_OF_DOCUMENT], np.uint32).tobytes()
         for block in text_blocks(batches, "text", 1 << 19):
             ids, bounds = encoder.encode(block.column("text"))
-            raw, owner, rows = memoryview(ids.astype("<u4").tobytes()), [], []
-            for i, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
-                total = high - low + 1
+            marked = np.insert(ids, bounds[1:], END_OF_DOCUMENT).astype("<u4")
+            raw, at, owner, rows = memoryview(marked.tobytes()), 0, [], []
+            for i, total in enumerate((np.diff(bounds) + 1).tolist()):
                 start, number = 0, 0
                 stop = total if total <= capacity else (total % capacity or capacity)
                 while start < total:
-                    own = raw[4 * (low + start):4 * min(low + stop, high)]
-                    checksum = zlib.crc32(own)
-                    if stop == total:
-                        checksum = zlib.crc32(end, checksum)
+                    length = stop - start
                     owner.append(i)
-                    rows.append((number, start, stop - start, checksum))
+                    rows.append((number, start, length, zlib.crc32(raw[4 * at:4 * (at + length)])))
+                    at += length
                     start, stop, number = stop, stop + capacity, number + 1
             columns = np.array(rows, np.int64).reshape(-1, 4)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id").take(pa.array(owner, pa.int64())), pa.array(columns[:, 0].astype(np.int32)),
-                 *(pa.array(columns[:, c]) for c in (1, 2, 3))],
-                ["doc_id", "piece", "start", "length", "ids_crc32"])
+            found = [*(block.column(c).take(pa.array(owner, pa.int64())) for c in ("doc_id", "copy")),
+                     pa.array(columns[:, 0].astype(np.int32)), *(pa.array(columns[:, c]) for c in (1, 2, 3))]
+            if with_ids:
+                edges = np.concatenate([[0], np.cumsum(columns[:, 2])]).astype(np.int32)
+                found.append(pa.ListArray.from_arrays(edges, marked.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(found, names)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_COLUMNS.format(id_type=id_type))
+    schema = PIECE_COLUMNS.format(id_type=docs.schema["doc_id"].dataType.simpleString())
+    names = ["doc_id", "copy", "piece", "start", "length", "ids_crc32"]
+    if with_ids:
+        schema, names = f"{schema}, ids array<int>", [*names, "ids"]
+    return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("copy")).mapInArrow(cut, schema)
 
 
 def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:
@@ -150,18 +154,21 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     return placed.select("row", "slot", "offset").unionByName(full)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
+                   with_ids: bool = False) -> DataFrame:
     """Where every piece of every document lies in the training sequences.
 
     Returns doc_id, piece (from 0), start (ids of the document before it),
-    length, ids_crc32 (of the ids as little-endian 32-bit numbers), sequence_id
-    and offset (from 0, without gaps).  Repeated rows are packed as often as
-    they occur; an empty table gives an empty result.
+    length, ids_crc32 (of the ids as little-endian 32-bit numbers), sequence_id,
+    offset (from 0, without gaps) and copy (a number that tells rows with the
+    same doc_id apart); ``with_ids`` adds ids, the piece's token ids.  Repeated
+    rows are packed as often as they occur; an empty table gives an empty result.
     """
-    pieces = staged(token_pieces(docs, tokenizer_path, capacity)
+    pieces = staged(token_pieces(docs, tokenizer_path, capacity, with_ids)
                     .withColumn("row", F.monotonically_increasing_id()), "token-pieces")
     return pieces.join(place_pieces(pieces, capacity), "row").select(
-        "doc_id", "piece", "start", "length", "ids_crc32", F.col("slot").alias("sequence_id"), "offset")
+        "doc_id", "piece", "start", "length", "ids_crc32", F.col("slot").alias("sequence_id"), "offset", "copy",
+        *(["ids"] if with_ids else []))
 
 
 def packed_sequences(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -82,6 +82,18 @@ def test_packing_round_trip(spark, tokenizer_path):
     assert pack_documents(docs.limit(0), tokenizer_path).count() == 0
 
 
+def test_packed_ids_of_repeated_rows(spark, tokenizer_path):
+    texts = ["one two three " * 40, "", None, "one two three " * 40]
+    docs = spark.createDataFrame([(7, text) for text in texts], "doc_id long, text string")
+    rows = pack_documents(docs, tokenizer_path, capacity=32, with_ids=True).collect()
+    library, found = Tokenizer.from_file(tokenizer_path), {}
+    for row in sorted(rows, key=lambda r: (r["copy"], r["piece"])):
+        assert len(row["ids"]) == row["length"] and row["start"] == len(found.get(row["copy"], []))
+        found[row["copy"]] = found.get(row["copy"], []) + row["ids"]
+    want = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
+    assert sorted(found.values()) == sorted(want)
+
+
 def test_exchanges_go_on_while_they_save_sequences(spark, monkeypatch):
     # made-up packings: each of the first eight exchanges saves one sequence
     monkeypatch.setattr(packing, "GROUP_PIECES", 1)

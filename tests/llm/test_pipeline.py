@@ -23,3 +23,8 @@ def test_stages_keep_all_columns_of_the_documents(spark, data_dir):
     assert left[0] == [1, 2, 3, 4, 5]
     assert left[1] == [2, 3, 4, 5]
     assert len(left[2]) == 3 and {4, 5} < set(left[2])
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, f"{data_dir}/sf0.01").collect()
+    # a document that the mix takes twice has two copies
+    assert len({row["copy"] for row in pieces}) == len(found)
+    assert {row["doc_id"] for row in pieces} == {row["doc_id"] for row in found}
+    assert all(len(row["ids"]) == row["length"] for row in pieces)
