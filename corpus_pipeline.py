@@ -16,7 +16,7 @@ from netcadastre.llm.near_dedup import drop_near_duplicates
 from netcadastre.llm.packing import pack_documents
 from netcadastre.llm.source_mix import mixed_documents
 from netcadastre.llm.toxicity import drop_toxic
-from netcadastre.session import staged
+from netcadastre.session import dropping_intermediates, scratch_path
 from netcadastre.sources.tables import read_table
 
 
@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", with_ids=True)
 
 
 STAGES = [
@@ -50,8 +50,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; returns the place of every piece in the sequences."""
+    """Apply all stages to the documents under ``sf_dir``.
+
+    Returns every piece with its token ids and its place in the sequences.
+    What a stage wrote for its own use is removed once its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        result = scratch_path(spark, name.replace(" ", "-"))
+        with dropping_intermediates():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs
