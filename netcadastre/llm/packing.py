@@ -42,7 +42,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
     Only documents longer than ``capacity`` are cut; their first piece takes
     what the full pieces leave.  Null texts count as empty and consist of the
     end mark.  ``copy`` is the same for all pieces of a row and differs between
-    rows.  ``with_ids`` adds the ids themselves.
+    rows.  ``with_ids`` adds the ids themselves as little-endian numbers of 16
+    bits each, or of 32 where the vocabulary has more than 65536 ids.
     """
 
     def cut(batches):
@@ -64,14 +65,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
             found = [*(block.column(c).take(pa.array(owner, pa.int64())) for c in ("doc_id", "copy")),
                      pa.array(columns[:, 0].astype(np.int32)), *(pa.array(columns[:, c]) for c in (1, 2, 3))]
             if with_ids:
-                edges = np.concatenate([[0], np.cumsum(columns[:, 2])]).astype(np.int32)
-                found.append(pa.ListArray.from_arrays(edges, marked.astype(np.int32)))
+                edges = np.concatenate([[0], np.cumsum(columns[:, 2])]) * encoder.id_type.itemsize
+                found.append(pa.Array.from_buffers(pa.binary(), len(columns), [
+                    None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(marked.astype(encoder.id_type))]))
             yield pa.RecordBatch.from_arrays(found, names)
 
     schema = PIECE_COLUMNS.format(id_type=docs.schema["doc_id"].dataType.simpleString())
     names = ["doc_id", "copy", "piece", "start", "length", "ids_crc32"]
     if with_ids:
-        schema, names = f"{schema}, ids array<int>", [*names, "ids"]
+        schema, names = f"{schema}, ids binary", [*names, "ids"]
     return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("copy")).mapInArrow(cut, schema)
 
 
@@ -161,8 +163,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     Returns doc_id, piece (from 0), start (ids of the document before it),
     length, ids_crc32 (of the ids as little-endian 32-bit numbers), sequence_id,
     offset (from 0, without gaps) and copy (a number that tells rows with the
-    same doc_id apart); ``with_ids`` adds ids, the piece's token ids.  Repeated
-    rows are packed as often as they occur; an empty table gives an empty result.
+    same doc_id apart); ``with_ids`` adds ids, the piece's token ids as in
+    ``token_pieces``.  Repeated rows are packed as often as they occur; an empty
+    table gives an empty result.
     """
     pieces = staged(token_pieces(docs, tokenizer_path, capacity, with_ids)
                     .withColumn("row", F.monotonically_increasing_id()), "token-pieces")

@@ -58,6 +58,9 @@ class PieceEncoder:
         self.pieces = tiktoken.Encoding("pieces", pat_str="(?s).+", special_tokens={}, mergeable_ranks={
             bytes(map(signs.__getitem__, word)): i for word, i in content["model"]["vocab"].items()
             if word not in self.special})
+        #: The narrowest numbers that hold every id.
+        largest = max([*content["model"]["vocab"].values(), *self.special.values()])
+        self.id_type = np.dtype("<u2" if largest < 1 << 16 else "<u4")
         self.kinds = _character_kinds()
         self.codes = mix(np.arange(1, sys.maxunicode + 2, dtype=np.uint64)) | np.uint64(1)
         self._forget()

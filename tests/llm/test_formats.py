@@ -88,8 +88,9 @@ def test_packed_ids_of_repeated_rows(spark, tokenizer_path):
     rows = pack_documents(docs, tokenizer_path, capacity=32, with_ids=True).collect()
     library, found = Tokenizer.from_file(tokenizer_path), {}
     for row in sorted(rows, key=lambda r: (r["copy"], r["piece"])):
-        assert len(row["ids"]) == row["length"] and row["start"] == len(found.get(row["copy"], []))
-        found[row["copy"]] = found.get(row["copy"], []) + row["ids"]
+        ids = np.frombuffer(row["ids"], "<u2").tolist()
+        assert len(ids) == row["length"] and row["start"] == len(found.get(row["copy"], []))
+        found[row["copy"]] = found.get(row["copy"], []) + ids
     want = [[*library.encode(text or "", add_special_tokens=False).ids, 0] for text in texts]
     assert sorted(found.values()) == sorted(want)
 

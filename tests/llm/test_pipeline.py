@@ -27,4 +27,4 @@ def test_stages_keep_all_columns_of_the_documents(spark, data_dir):
     # a document that the mix takes twice has two copies
     assert len({row["copy"] for row in pieces}) == len(found)
     assert {row["doc_id"] for row in pieces} == {row["doc_id"] for row in found}
-    assert all(len(row["ids"]) == row["length"] for row in pieces)
+    assert all(len(row["ids"]) == 2 * row["length"] for row in pieces)
