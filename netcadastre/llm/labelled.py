@@ -60,3 +60,15 @@ def score_texts(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], column
     kept = docs.select(*dict.fromkeys([*columns, text_col]))
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
     return kept.mapInArrow(run, f"{schema}, `{score_col}` double")
+
+
+def text_score(text: Column, score: Callable[[pa.Array], np.ndarray], block_bytes: int = 1 << 20) -> Column:
+    """The score of a whole text as a column; the row itself stays where it is."""
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
+        return pa.array(np.concatenate([np.zeros(0), *(
+            score(block.column("text")) for block in text_blocks([batch], "text", block_bytes))]))
+
+    return scored(text)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netcadastre.llm.labelled import held_out, passes, score_texts, training_sample
+from netcadastre.llm.labelled import held_out, passes, score_texts, text_score, training_sample
 from netcadastre.llm.words import ragged_ranges, word_and_stem_hashes
 from netcadastre.session import staged
 from netcadastre.sources.tables import read_table
@@ -231,26 +231,16 @@ def language_threshold(thresholds: dict[str | None, float]) -> Column:
     return threshold
 
 
-def _text_and_language() -> list[Column]:
-    """128 bits that stand for a text and its language, which alone decide whether it is rejected."""
-    values = [F.col("text").isNull(), F.col("lang").isNull(), "text", "lang"]
-    return [F.xxhash64(F.lit(part), *values).alias(part) for part in ("_text_a", "_text_b")]
-
-
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts whose score reaches the threshold of their language.
 
-    Each text is scored once.  Only hashes of the texts come back with their
-    scores, and the rejected ones are then taken out of ``docs``.
+    Texts are scored a second time once the thresholds are known: only scores
+    leave the tasks, so that texts are never shuffled, however many are rejected.
     """
     model, judged = fit_toxicity(docs, labels)
-    texts = docs.select("doc_id", "lang", "text", *_text_and_language())
-    scores = staged(score_texts(texts, model.score, ["doc_id", "lang", "_text_a", "_text_b"]), "toxicity-scores")
+    scores = staged(score_texts(docs, model.score, ["doc_id", "lang"]), "toxicity-scores")
     threshold = language_threshold(calibrated_thresholds(scores, judged))
-    # written first, so that Spark knows how few they are before it decides whether texts have to be shuffled
-    rejected = staged(scores.where(F.col("score") >= threshold).select("_text_a", "_text_b").distinct(), "toxic-texts")
-    keys = _text_and_language()
-    return docs.join(rejected, (keys[0] == rejected["_text_a"]) & (keys[1] == rejected["_text_b"]), "left_anti")
+    return docs.where(text_score(docs["text"], model.score) < threshold)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
