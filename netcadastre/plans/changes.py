@@ -14,6 +14,8 @@ from netcadastre.sources.tables import read_table
 ADDRESS = ("city", "street", "house")
 #: All white space: separators of any script, no-break spaces, and the control characters that end lines or fields.
 WHITE_SPACE = r"[\p{Z}\s\x0B\x1C-\x1F\x85]"
+#: Rows of both versions compared in one task; each is taken apart into as many values as it has attributes.
+COMPARED_ROWS = 25000
 HISTORY_COLUMNS = list(SWITCH_UPDATE_MAPPING.values())
 
 
@@ -61,12 +63,14 @@ def attribute_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     each attribute the sets of its values are compared, null being a value.
     Taking the removed values from the old ones and adding the added ones gives
     the new ones.  Records that both versions hold are matched first, so only
-    the keys with a differing record are taken apart into attributes.
+    the keys with a differing record are taken apart into attributes.  The keys
+    are dealt into more tasks the more rows there are.
     """
     attributes = [c for c in old.columns if c != key]
+    tasks = max(int(old.sparkSession.conf.get("spark.sql.shuffle.partitions")), (old.count() + new.count()) // COMPARED_ROWS + 1)
     in_old, in_new = F.max("_old").alias("_old"), F.max(~F.col("_old")).alias("_new")
     records = (old.withColumn("_old", F.lit(True)).unionByName(new.withColumn("_old", F.lit(False)))
-               .where(F.col(key).isNotNull()).groupBy(key, *attributes).agg(in_old, in_new))
+               .where(F.col(key).isNotNull()).repartition(tasks, key).groupBy(key, *attributes).agg(in_old, in_new))
     differing = records.where("_old != _new").select(key).distinct()
     values = records.join(differing, key, "left_semi").select(key, "_old", "_new", F.explode(F.array(
         *[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in attributes])).alias("v"))

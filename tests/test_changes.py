@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from netcadastre.functions.dates import report_day
 from netcadastre.operators.pairs import join_in_blocks
@@ -68,6 +69,13 @@ def test_applying_the_change_log_gives_the_new_version(spark):
         assert {k: v for k, v in state.items() if v} == {k: v for k, v in wanted.items() if v}
 
 
+def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("netcadastre.plans.changes.COMPARED_ROWS", 10)
+    old, new = (spark.range(200).select(F.col("id").cast("string").alias("id"), F.lit(value).alias("p")) for value in "xy")
+    log = attribute_changes(old, new, "id")
+    assert log.count() == 400 and log.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 40
+
+
 def test_history_gives_the_state_of_every_day(spark):
     rng = random.Random(9)
     days = [date(2026, 1, d) for d in range(1, 9)]
