@@ -12,8 +12,8 @@ Within a block of texts only the first document of a window is unsettled; its
 other occurrences are known to repeat at once.  A passage found in a third of
 all documents is thereby sent once per block and not once per document.
 
-The sketch grows with the collection up to ``MAX_CELL_BITS``.  Beyond about a
-thousand million words it lets more unique windows through, which costs
+The sketch grows with the collection up to ``MAX_CELL_BITS``.  Beyond about 130
+million words it fills up and lets more unique windows through, which costs
 shuffled bytes in the second pass but does not change the result.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netcadastre.llm.words import text_blocks, window_checks, window_hashes, window_starts, word_hashes
+from netcadastre.session import staged
 from netcadastre.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -115,7 +116,8 @@ def _repeated_cells(docs: DataFrame, bits: int) -> np.ndarray:
     merged = (docs.select("text").mapInArrow(count, "part int, cells binary")
               .repartition(SKETCH_ROWS * CELL_RANGES, "part").mapInArrow(merge, "part int, cells binary"))
     bits_of = np.zeros((SKETCH_ROWS * CELL_RANGES, in_range // 8), np.uint8)
-    for row in merged.toLocalIterator():
+    # written first: the ranges are merged side by side, while the iterator takes one at a time
+    for row in staged(merged, "repeated-windows").toLocalIterator():
         bits_of[row["part"]] = np.frombuffer(row["cells"], np.uint8)
     return bits_of.reshape(SKETCH_ROWS, width // 8)
 

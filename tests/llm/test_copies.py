@@ -10,7 +10,7 @@ from netcadastre.llm import near_dedup
 from netcadastre.llm.components import connected_components
 from netcadastre.llm.exact_dedup import digests, drop_copies, mark_copies, merge_runs
 from netcadastre.llm.near_dedup import drop_near_duplicates, near_duplicates
-from netcadastre.llm.repeated_passages import later_occurrences, remove_repeats
+from netcadastre.llm.repeated_passages import CELL_RANGES, SKETCH_ROWS, later_occurrences, remove_repeats, repeated_places
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -108,3 +108,14 @@ def test_components_of_a_chain_a_circle_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (None, 1), (200, 200)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {(i, 0) for i in range(41)} | {(i, 100) for i in (100, 101, 102)}
+
+
+def test_ranges_of_the_sketch_are_merged_in_common_jobs(spark):
+    def last_job():
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=-1)
+
+    made = " ".join(WORDS)
+    docs = spark.createDataFrame([(1, 0, made), (2, 0, made)], "id long, tag long, text string")
+    before = last_job()
+    assert [r["id"] for r in repeated_places(docs).collect()] == [2]
+    assert last_job() - before < SKETCH_ROWS * CELL_RANGES
