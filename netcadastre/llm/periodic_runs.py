@@ -10,9 +10,8 @@ the boundary's Z-function, and in the same way those before it.  Any run within
 the tile covers a boundary and so shows up there.
 
 Tiles overlap by three periods, so pieces of a run that several tiles have found
-overlap by a period at least and can be put together.  The pieces are shuffled
-by text and period for this.  Runs depend on the text alone, so texts go by a
-hash of theirs, and equal texts are one.
+overlap by a period at least and are put together.  All of this happens where
+the text is read, so no text is shuffled, however many of them have runs.
 """
 
 from __future__ import annotations
@@ -21,11 +20,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netcadastre.llm.words import power_tables, text_blocks, word_hashes
-from netcadastre.session import staged
 
 LEAST_WORDS, LEAST_PERIODS = 24, 3
 #: Shortest period of the second scale.  The first one has all periods below it.
@@ -34,7 +32,7 @@ TILE_SCALES, OVERLAP_SCALES = 16, 6
 BLOCK_BYTES = 2 << 20
 COMPARED_AT_ONCE = 1 << 20
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-PIECES = "text_a long, text_b long, period long, start long, end long"
+RUNS = "array<struct<start:bigint,period:bigint,length:bigint>>"
 
 
 class Passages:
@@ -71,6 +69,13 @@ def tiles(bounds: np.ndarray, scale: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.minimum(starts + length, bounds[owner + 1])
 
 
+def _with_shortest_period(found: np.ndarray) -> np.ndarray:
+    """Of sorted rows (start, end, period), the first of every stretch: it has the multiples of its period, too."""
+    first = np.ones(len(found), bool)
+    first[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1)
+    return found[first]
+
+
 def solve_tiles(passages: Passages, starts: np.ndarray, ends: np.ndarray, scale: int,
                 periods: np.ndarray) -> Iterator[np.ndarray]:
     """(start, end, period) of the runs within each tile, for the periods of one scale."""
@@ -89,11 +94,7 @@ def solve_tiles(passages: Passages, starts: np.ndarray, ends: np.ndarray, scale:
         end = at + period + passages.common(at, at + period, ends[of] - at - period)
         start = at - passages.common(at, at + period, at - starts[of], backwards=True)
         long = end - start >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)
-        found = np.unique(np.stack([start, end, period], axis=1)[long], axis=0)
-        # a stretch with a period has its multiples, too: the shortest one counts
-        first = np.ones(len(found), bool)
-        first[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1)
-        yield found[first]
+        yield _with_shortest_period(np.unique(np.stack([start, end, period], axis=1)[long], axis=0))
 
 
 def run_pieces(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -110,33 +111,38 @@ def run_pieces(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def stitched_runs(pieces: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(start, end, period) of the whole runs from their pieces, by text, start and period, and the text of each."""
+    start, end, period = pieces.T
+    text = np.searchsorted(bounds, start, side="right") - 1
+    order = np.lexsort((end, start, period, text))
+    start, end, period, text = start[order], end[order], period[order], text[order]
+    other = np.ones(len(start), bool)
+    other[1:] = (text[1:] != text[:-1]) | (period[1:] != period[:-1])
+    # ends rise from group to group by more than a text's length, so the running maximum starts anew in each
+    raised = np.cumsum(other) * (int(bounds[-1]) + 1)
+    reached = np.maximum.accumulate(end + raised) - raised
+    other[1:] |= start[1:] > reached[:-1] - period[1:]
+    first = np.flatnonzero(other)
+    if len(first) == 0:
+        return pieces, text
+    runs = np.stack([start[first], np.maximum.reduceat(end, first), period[first]], axis=1)
+    runs = _with_shortest_period(np.unique(runs, axis=0))
+    runs = runs[np.lexsort((runs[:, 2], runs[:, 0]))]
+    return runs, np.searchsorted(bounds, runs[:, 0], side="right") - 1
+
+
+def _add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, "text", BLOCK_BYTES):
         words, bounds = word_hashes(block.column("text"))
-        start, end, period = run_pieces(words, bounds).T
-        text = np.searchsorted(bounds, start, side="right") - 1
-        columns = [block.column(name).take(pa.array(text)) for name in ("text_a", "text_b")]
+        runs, text = stitched_runs(run_pieces(words, bounds), bounds)
+        start, end, period = runs.T
+        offsets = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
+        values = pa.StructArray.from_arrays(
+            [pa.array(start - bounds[text]), pa.array(period), pa.array(end - start)], ["start", "period", "length"])
         yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(period), pa.array(start - bounds[text]), pa.array(end - bounds[text])],
-            ["text_a", "text_b", "period", "start", "end"])
-
-
-def text_key() -> list[Column]:
-    """128 bits that stand for a text."""
-    return [F.xxhash64(F.lit(part), F.col("text")).alias(part) for part in ("text_a", "text_b")]
-
-
-def stitched_runs(pieces: DataFrame) -> DataFrame:
-    """(text_a, text_b, runs) from the pieces that tiles have found; ``runs`` is sorted by start, then period."""
-    text = ["text_a", "text_b"]
-    in_order = Window.partitionBy(*text, "period").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.coalesce(F.col("start") > reached - F.col("period"), F.lit(True))
-    runs = (pieces.distinct().withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(in_order))
-            .groupBy(*text, "period", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-            .groupBy(*text, "start", "end").agg(F.min("period").alias("period")))
-    return runs.groupBy(*text).agg(F.array_sort(F.collect_list(
-        F.struct("start", "period", (F.col("end") - F.col("start")).alias("length")))).alias("runs"))
+            [block.column("doc_id"), block.column("text"), pa.ListArray.from_arrays(pa.array(offsets), values)],
+            ["doc_id", "text", "runs"])
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -172,13 +178,10 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     stays only if no run has it behind its first period.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # written first: Spark then knows that they are few, and can split the texts if not
-    runs = staged(stitched_runs(docs.select("text", *text_key()).mapInArrow(_pieces, PIECES)), "text-runs")
-    keyed = docs.select("doc_id", "text", *text_key()).join(runs, ["text_a", "text_b"], "left")
-    none = F.array().cast("array<struct<start:bigint,period:bigint,length:bigint>>")
+    with_runs = docs.mapInArrow(_add_runs, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text string, runs {RUNS}")
     words = words_of(F.col("text"))
-    kept = F.when(F.col("runs").isNull(), words).otherwise(computed_once(words, _kept_words))
-    return keyed.select("doc_id", F.coalesce("runs", none).alias("runs"), F.array_join(kept, " ").alias("kept_text"))
+    kept = F.when(F.size("runs") == 0, words).otherwise(computed_once(words, _kept_words))
+    return with_runs.select("doc_id", "runs", F.array_join(kept, " ").alias("kept_text"))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

@@ -123,6 +123,11 @@ def test_runs_match_brute_force(spark):
         assert got[i]["kept_text"] == " ".join(w for k, w in enumerate(words) if k not in gone)
 
 
+def test_texts_stay_where_they_are_read(spark):
+    docs = spark.createDataFrame([(1, "a b " * 30), (2, "c")], "doc_id long, text string")
+    assert "Exchange" not in collapse_runs(docs)._jdf.queryExecution().toString()
+
+
 # --------------------------------------------------------------------- proofs
 def digest(*parts):
     return hashlib.sha256("".join(parts).encode()).hexdigest()
