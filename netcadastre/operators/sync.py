@@ -183,6 +183,17 @@ def update_from(target: DataFrame, source: DataFrame, target_keys: list[str],
     return joined.select(*out)
 
 
+def replay_snapshot(target: DataFrame, source: DataFrame, target_key: str, source_key: str,
+                    mapping: dict[str, Column | str]) -> DataFrame:
+    """What :func:`delete_absent` keeps, with the values of :func:`update_from`, by one join on the key."""
+    lookup = one_row_per_key(source, [source_key], mapping)
+    joined = left_join_spreading_nulls(target, [target[target_key]], lookup, ["_k0"])
+    hit = F.col("_pick").isNotNull()
+    keep = hit | (target[target_key].isNull() & holds_non_null(source, source_key))
+    return joined.where(keep).select(*[
+        F.when(hit, F.col("_pick")[c]).otherwise(target[c]).alias(c) if c in mapping else target[c] for c in target.columns])
+
+
 def null_out(df: DataFrame, columns: list[str], predicate: Column) -> DataFrame:
     """Set ``columns`` to null on rows where ``predicate`` holds."""
     return df.select(*[

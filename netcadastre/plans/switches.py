@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from netcadastre.functions.geometry import make_line, same_point, within_buffer
 from netcadastre.operators.graph import assign_roots
 from netcadastre.operators.sync import (
-    delete_absent, insert_missing, left_join_spreading_nulls, rows_with_new_key, update_from,
+    delete_absent, insert_missing, left_join_spreading_nulls, replay_snapshot, rows_with_new_key, update_from,
 )
 from netcadastre.schemas import SWITCH_INSERT_MAPPING, SWITCH_UPDATE_MAPPING
 from netcadastre.session import staged
@@ -28,6 +28,11 @@ HOUSE = "cubic_house_id"
 # Tolerance around a building outline within which a switch counts as placed on it.
 BUILDING_TOLERANCE_M = 1.0
 AGGREGATION_ROLE = "agr"
+# What placing a switch reads and writes, and what the later steps of the update do.
+PLACE_COLUMNS = [SWITCH_ID, HOUSE, "cubic_house_entrance_num", "switches_geom"]
+LINK_COLUMNS = [SWITCH_ID, HOUSE, "cubic_switch_role", "cubic_switch_model", "cubic_parent_switch_id",
+                "cubic_parent_switch_role", "cubic_parent_switch_model", "parent_switches_geom", "topology_line_geom",
+                "cubic_switch_agr_id", "cubic_city", "cubic_district", "cubic_street", "cubic_house_num"]
 
 MISSING_REPORT_COLUMNS = ["id", "parent_id", "mac_address", "ip_address", "serial_number",
                           "hostname", "sw_model", "house_id", "doorway", "location", "floor",
@@ -54,7 +59,7 @@ def update_switches(register: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def sync_switches(register: DataFrame, snapshot: DataFrame) -> DataFrame:
-    return update_switches(remove_absent_switches(register, snapshot), snapshot)
+    return replay_snapshot(register, snapshot, SWITCH_ID, "id", SWITCH_UPDATE_MAPPING)
 
 
 def missing_switch_report(snapshot: DataFrame, register: DataFrame,
@@ -186,17 +191,23 @@ def update_switches_full(register: DataFrame, snapshot: DataFrame, buildings: Da
                          entrances: DataFrame, strict: bool = False,
                          unplace: bool = True) -> DataFrame:
     """The switch update job in order: sync, un-place misplaced, place, parents,
-    addresses, aggregation roots."""
-    out = sync_switches(register, snapshot)
+    addresses, aggregation roots.
+
+    Every step shuffles its rows, so each gets only the columns that it works on;
+    the others wait in the synchronised table and are joined by row number.
+    """
+    rows = staged(sync_switches(register, snapshot).withColumn("_row", F.monotonically_increasing_id()), "switches-synchronised")
+    out = rows.select("_row", *PLACE_COLUMNS)
     if unplace:
-        out = staged(out, "switches-synchronised")
         checked = out if strict else rows_placing_leaves_open(out, buildings)
         out = unplace_misplaced(out, buildings, entrances, checked)
+    placed = place_switches(out, buildings, entrances, strict).select("_row", "switches_geom")
     # the parent lookup joins the table with itself: write it once first
-    out = staged(place_switches(out, buildings, entrances, strict), "switches-placed")
+    out = staged(rows.select("_row", *LINK_COLUMNS).join(placed, "_row"), "switches-placed")
     # the root search reads its input twice, so the addresses are joined after it
-    out = assign_aggregation_roots(attach_parent_switches(out))
-    return attach_addresses(out, buildings)
+    out = attach_addresses(assign_aggregation_roots(attach_parent_switches(out)), buildings)
+    others = rows.drop("switches_geom", *LINK_COLUMNS)
+    return others.join(out, "_row").select(*register.columns)
 
 
 # -------------------------------------------------------- table-level jobs

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from netcadastre.operators.sync import (
-    delete_absent, distinct_on, insert_missing, insert_missing_pairs, null_out, update_from,
+    delete_absent, distinct_on, insert_missing, insert_missing_pairs, null_out, replay_snapshot, update_from,
 )
 
 T_SCHEMA = "k string, v string, extra string"
@@ -71,3 +71,13 @@ def test_null_out_and_distinct_on(spark):
     assert sorted(str(r["v"]) for r in cleared.collect()) == ["1", "2", "None", "None"]
     one = {r["k"]: (r["v"], r["extra"]) for r in distinct_on(df, ["k"]).collect()}
     assert one == {"a": ("1", "z"), None: ("0", "w")}
+
+
+def test_replay_deletes_and_updates_by_one_join(spark):
+    target = spark.createDataFrame([("a", "1", "x"), ("a", "2", None), ("gone", "3", "y"), (None, "4", "z")], T_SCHEMA)
+    source = spark.createDataFrame([("a", "9"), ("a", "8"), ("new", "5"), (None, "6")], S_SCHEMA)
+    for snapshot in (source, source.where("key is null"), source.where("key = 'new'")):
+        replayed = replay_snapshot(target, snapshot, "k", "key", {"v": "val"})
+        in_two_steps = update_from(delete_absent(target, snapshot, "k", "key"), snapshot, ["k"], ["key"], {"v": "val"})
+        assert sorted(map(tuple, replayed.collect()), key=str) == sorted(map(tuple, in_two_steps.collect()), key=str)
+        assert replayed._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 1
