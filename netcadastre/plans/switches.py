@@ -69,7 +69,7 @@ def missing_switch_report(snapshot: DataFrame, register: DataFrame,
     Every building row of the house gives one output row; none gives one row
     with null street and house.
     """
-    missing = rows_with_new_key(snapshot, register, "id", SWITCH_ID)
+    missing = rows_with_new_key(snapshot.select(*MISSING_REPORT_COLUMNS), register, "id", SWITCH_ID)
     houses = buildings.select(F.col(HOUSE).alias("_h"), "cubic_street", "cubic_house") \
         .where(F.col("_h").isNotNull())
     joined = left_join_spreading_nulls(missing, [missing["house_id"]], houses, ["_h"])
