@@ -24,7 +24,8 @@ SPACE, LETTER, NUMBER, SIGN, UNSURE = range(5)
 SPACES = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 #: Letters that an apostrophe takes with it when they follow it directly.
 SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
-POOL_LIMIT = 1 << 20
+#: Pieces remembered before a block of texts adds its own.  Worker processes outlive their tasks and keep this memory.
+POOL_LIMIT = 1 << 17
 
 
 def _character_kinds() -> np.ndarray:

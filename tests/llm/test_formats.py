@@ -60,6 +60,17 @@ def test_encoder_equals_the_library(tokenizer_path):
         assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == want
 
 
+def test_encoder_remembers_a_bounded_number_of_pieces(tokenizer_path):
+    library, encoder = Tokenizer.from_file(tokenizer_path), PieceEncoder(tokenizer_path)
+    letters = str.maketrans("0123456789", "ghijklmnop")
+    for first in range(0, 400_000, 50_000):
+        # made-up words of letters, each of them new
+        text = " ".join(f"{i:x}".translate(letters) for i in range(first, first + 50_000))
+        ids, _ = encoder.encode(pa.array([text]))
+        assert len(encoder.known) < 300_000
+    assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_round_trip(spark, tokenizer_path):
     rng = random.Random(5)
     texts = ["ab " * rng.randint(0, 60) for _ in range(300)] + [None, "", "long text " * 200]
