@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from netcadastre.operators.sync import (
-    delete_absent, distinct_on, insert_missing, insert_missing_pairs, null_out, replay_snapshot, update_from,
+    delete_absent, distinct_on, insert_missing, insert_missing_pairs, null_out, replay_snapshot,
+    rows_with_new_key, update_from,
 )
 
 T_SCHEMA = "k string, v string, extra string"
@@ -81,3 +82,16 @@ def test_replay_deletes_and_updates_by_one_join(spark):
         in_two_steps = update_from(delete_absent(target, snapshot, "k", "key"), snapshot, ["k"], ["key"], {"v": "val"})
         assert sorted(map(tuple, replayed.collect()), key=str) == sorted(map(tuple, in_two_steps.collect()), key=str)
         assert replayed._jdf.queryExecution().optimizedPlan().toString().count("Join") <= 1
+
+
+def test_rows_with_new_keys_are_found_without_shuffling_the_source(spark):
+    target = spark.range(100000).selectExpr("cast(id as string) as k", "'old' as v")
+    source = spark.range(99998, 100002).unionByName(spark.range(100000)).selectExpr("cast(id as string) as key", "repeat('x', 50) as val")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        added = rows_with_new_key(source, target, "key", "k")
+        assert sorted(r["key"] for r in added.collect()) == ["100000", "100001"]
+        assert "SortMergeJoin" not in added._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
